@@ -364,3 +364,131 @@ def append_table(spark: SparkSession, folder: str) -> DataFrame:
     fact.select(*reversed(fact.columns)).limit(0).write.mode("overwrite").parquet(target)
     storage.append_by_name(fact, target)
     return spark.read.parquet(target).select(*storage.FACT_COLUMNS)
+
+
+# -- the normalized layer -------------------------------------------------------
+
+DEFAULT_LOAD_TS = "2026-11-09 02:15:00"
+
+
+def core_geo_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    return core.hierarchy_output(core.geo_hierarchy(staged_rows(spark, folder).valid()))
+
+
+def core_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    return core.hierarchy_output(core.product_hierarchy(staged_rows(spark, folder).valid()))
+
+
+def core_stores(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    stores, _ = core.core_stores(valid, core.geo_hierarchy(valid))
+    return stores
+
+
+def core_cashiers(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    from martforge.plans import core
+    return core.core_cashiers(staged_rows(spark, folder).valid(), load_ts)
+
+
+def core_products(spark: SparkSession, folder: str, ts1: str = "2025-01-01 00:00:00",
+                  ts2: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Products merged from two batches split at order date 2025-01-01."""
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    subs = core.subcategory_members(core.product_hierarchy(valid))
+    dated = valid.where(F.col("order_date").isNotNull())
+    first = core.merge_products(None, core.product_batch(dated.where(F.col("order_date") < core.BATCH_SPLIT), subs),
+                                ts1)
+    return core.merge_products(first, core.product_batch(dated.where(F.col("order_date") >= core.BATCH_SPLIT),
+                                                         subs), ts2)
+
+
+def core_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    history, _ = core.build_history(staged_rows(spark, folder).valid())
+    return history.all()
+
+
+def core_customers_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """History of the sales before 2025, then the later sales applied to it."""
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    days = core.customer_days(valid)
+    numbers = core.customer_numbers(days)
+    first, _ = core.apply_days(core.empty_history(spark), days.where(F.col("day") < core.BATCH_SPLIT), numbers, 1)
+    first = core.History(checkpoint_frame(first.active), checkpoint_frame(first.closed))
+    merged, _ = core.apply_days(first, days.where(F.col("day") >= core.BATCH_SPLIT), numbers,
+                                core.max_key(first) + 1)
+    return merged.all()
+
+
+def checkpoint_frame(df: DataFrame) -> DataFrame:
+    from martforge.session import checkpoint
+    return checkpoint(df)
+
+
+def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History rebuilt by applying each calendar month's sales in turn."""
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    days = checkpoint_frame(core.customer_days(valid).withColumn("_month", F.trunc("day", "month")))
+    numbers = checkpoint_frame(core.customer_numbers(days))
+    months = [r["_month"] for r in days.select("_month").distinct().orderBy("_month").collect()]
+    history = core.empty_history(spark)
+    next_key = 1
+    for month in months:
+        batch = days.where(F.col("_month") == F.lit(month)).drop("_month")
+        history, _ = core.apply_days(history, batch, numbers, next_key)
+        history = core.History(checkpoint_frame(history.active), checkpoint_frame(history.closed))
+        next_key = core.max_key(history) + 1
+    return history.all()
+
+
+def core_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    history, day_map = core.build_history(valid)
+    return core.bind_orders(core.order_headers(valid), core.geo_hierarchy(valid), day_map, history.all())
+
+
+def core_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    subs = core.subcategory_members(core.product_hierarchy(valid))
+    products = core.merge_products(None, core.product_batch(valid.where(F.col("order_date").isNotNull()), subs),
+                                   DEFAULT_LOAD_TS)
+    return core.order_items(valid, products)
+
+
+def sales_by_segment_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year and by the customer segment in force on each order date."""
+    from martforge.plans import core
+    valid = staged_rows(spark, folder).valid()
+    history, day_map = core.build_history(valid)
+    hist = history.all()
+    orders = core.bind_orders(core.order_headers(valid), core.geo_hierarchy(valid), day_map, hist)
+    subs = core.subcategory_members(core.product_hierarchy(valid))
+    products = core.merge_products(None, core.product_batch(valid.where(F.col("order_date").isNotNull()), subs),
+                                   DEFAULT_LOAD_TS)
+    items = core.order_items(valid, products)
+    per_order = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"),
+                                              F.sum("sales_amount").alias("sales_amount"))
+    seg = hist.select("customer_id", F.col("start_dt").alias("customer_start_dt"), "segment")
+    joined = per_order.join(orders.select("order_id", "order_date", "customer_id", "customer_start_dt"),
+                            "order_id").join(seg, ["customer_id", "customer_start_dt"])
+    return joined.groupBy(F.year("order_date").alias("year"), "segment").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("items").cast("bigint").alias("items"),
+        F.sum("sales_amount").cast("decimal(22,2)").alias("sales_amount"))
+
+
+def shipping_delay_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per channel and order year."""
+    orders = core_orders(spark, folder).where(F.col("ship_date").isNotNull())
+    delay = F.datediff("ship_date", "order_date")
+    return orders.groupBy("channel", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(delay).cast("double").alias("avg_days"),
+        F.max(delay).cast("int").alias("max_days"),
+        F.count_if(F.col("ship_date") < F.col("order_date")).alias("early_orders"))
