@@ -492,3 +492,70 @@ def shipping_delay_by_channel(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.avg(delay).cast("double").alias("avg_days"),
         F.max(delay).cast("int").alias("max_days"),
         F.count_if(F.col("ship_date") < F.col("order_date")).alias("early_orders"))
+
+
+# -- staging loads ----------------------------------------------------------------
+
+def _staging_tables(spark: SparkSession, folder: str, purpose: str) -> dict:
+    """Staging tables for a run: the folder's staged rows adopted as the first load."""
+    from martforge.session import join_path, work_dir
+    from martforge.sources.staging_store import new_staging
+    root = work_dir(spark, purpose)
+    return {feed: new_staging(spark, join_path(root, feed), feed, table_path(folder, f"{feed}_staged"))
+            for feed in ("online", "offline")}
+
+
+def stage_online_feed(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Append the new rows of the web-store export to its staging table."""
+    from martforge.plans.staging import stage_feed
+    tables = _staging_tables(spark, folder, "stage_online")
+    return stage_feed(_export(spark, folder, "online"), tables["online"], load_ts)
+
+
+def stage_offline_feed(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Append the new rows of the store-system export to its staging table."""
+    from martforge.plans.staging import stage_feed
+    tables = _staging_tables(spark, folder, "stage_offline")
+    return stage_feed(_export(spark, folder, "offline"), tables["offline"], load_ts)
+
+
+def stage_append(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """online_staged after appending the batch of new export rows."""
+    from martforge.plans.staging import stage_feed
+    tables = _staging_tables(spark, folder, "stage_append")
+    stage_feed(_export(spark, folder, "online"), tables["online"], load_ts)
+    return tables["online"].read()
+
+
+def resume_staging_load(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """A load of both feeds stopped after writing the store-system rows, then restarted."""
+    from martforge.plans.staging import LoadInterrupted, resume
+
+    def stop_after_offline_write(step: str) -> None:
+        if step == "offline:written":
+            raise LoadInterrupted(step)
+
+    tables = _staging_tables(spark, folder, "resume_load")
+    exports_ = {f: _export(spark, folder, f) for f in ("online", "offline")}
+    added = resume(exports_, tables, load_ts, [stop_after_offline_write])
+    return spark.createDataFrame([(f, added[f]) for f in ("online", "offline")], "feed string, rows_added bigint")
+
+
+# -- raw delta files -----------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "feed_lines"))
+
+
+def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records parsed from the raw delta files; malformed ones are left out."""
+    from martforge.sources.feed_files import scan_feed_lines
+    records, _ = scan_feed_lines(_lines(spark, folder))
+    return records
+
+
+def stage_feed_files(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load the delta files into both staging tables and list the appended records."""
+    from martforge.plans.file_loads import load_files
+    tables = _staging_tables(spark, folder, "stage_files")
+    return load_files(_lines(spark, folder), tables, load_ts)
