@@ -46,7 +46,8 @@ def hierarchy_members(valid: DataFrame, levels: Sequence[tuple[str, str]], nulla
     accepts a NULL name once all levels above are present.
     """
     cols = [src for _, src in levels]
-    tuples = valid.groupBy(*cols).agg(F.min("src_no").alias("first_src"))
+    tuples = valid.groupBy(*cols).agg(F.min("src_no").alias("first_src"),
+                                      F.min_by("feed", F.col("src_no")).alias("first_feed"))
     parts = []
     for i, (level, src) in enumerate(levels):
         prefix = cols[: i + 1]
@@ -54,26 +55,46 @@ def hierarchy_members(valid: DataFrame, levels: Sequence[tuple[str, str]], nulla
         cond = F.lit(True)
         for c in required:
             cond = cond & F.col(c).isNotNull()
-        members = tuples.where(cond).groupBy(*prefix).agg(F.min("first_src").alias("first_src"))
+        members = tuples.where(cond).groupBy(*prefix).agg(
+            F.min("first_src").alias("first_src"), F.min_by("first_feed", F.col("first_src")).alias("first_feed"))
         filled = [F.col(c) if c in prefix else F.lit(None).cast("string").alias(c) for c in cols]
         parts.append(members.select(F.lit(level).alias("level"), F.lit(i).alias("level_no"), *filled,
-                                    F.col(src).alias("name"), "first_src"))
+                                    F.col(src).alias("name"), "first_src", "first_feed"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def number_hierarchy(members: DataFrame, levels: Sequence[tuple[str, str]]) -> DataFrame:
+def number_hierarchy(members: DataFrame, levels: Sequence[tuple[str, str]],
+                     existing: DataFrame | None = None) -> DataFrame:
     """member_id 1..N per level by first row, and parent_id from the level above.
 
-    All levels are numbered in one ordered pass and rebased per level.
+    All levels are numbered in one ordered pass and rebased per level.  With
+    ``existing`` (an earlier numbered hierarchy) only members not there yet
+    are numbered, after the level's largest id; the result holds both.
     """
     cols = [src for _, src in levels]
+    if existing is not None:
+        # Renamed so that the condition cannot resolve both sides to the
+        # same columns when both come from one source.
+        known = existing.select(F.col("level_no").alias("_k_level_no"), *[F.col(c).alias(f"_k_{c}") for c in cols])
+        cond = F.col("level_no") == F.col("_k_level_no")
+        for c in cols:
+            cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        members = members.join(known, cond, "left_anti")
     keyed = assign_dense_keys(members, ["level_no", "first_src"], "_g")
     base = keyed.groupBy("level_no").agg(F.min("_g").alias("_base"))
-    keyed = keyed.join(F.broadcast(base), "level_no").withColumn("member_id", F.col("_g") - F.col("_base") + 1)
-    keyed = keyed.drop("_g", "_base")
+    keyed = keyed.join(F.broadcast(base), "level_no")
+    if existing is not None:
+        tops = existing.groupBy("level_no").agg(F.max("member_id").alias("_top"))
+        keyed = keyed.join(F.broadcast(tops), "level_no", "left")
+    else:
+        keyed = keyed.withColumn("_top", F.lit(0).cast("long"))
+    keyed = keyed.withColumn("member_id", F.col("_g") - F.col("_base") + 1 + F.coalesce("_top", F.lit(0)))
+    keyed = keyed.select("level", "level_no", *cols, "name", "first_src", "first_feed", "member_id")
+    if existing is not None:
+        keyed = existing.select(*keyed.columns).unionByName(keyed)
     parent_path = [F.col(c).alias(f"_p{i}") for i, c in enumerate(cols[:-1])]
     parents = keyed.select((F.col("level_no") + 1).alias("_pl"), *parent_path,
                            F.col("member_id").alias("parent_id"))
@@ -89,9 +110,9 @@ def number_hierarchy(members: DataFrame, levels: Sequence[tuple[str, str]]) -> D
     return joined.select(*keyed.columns, "parent_id")
 
 
-def hierarchy(valid: DataFrame, levels, nullable_last: bool) -> DataFrame:
-    """Numbered members with path columns kept for lookups."""
-    return number_hierarchy(hierarchy_members(valid, levels, nullable_last), levels)
+def hierarchy(valid: DataFrame, levels, nullable_last: bool, existing: DataFrame | None = None) -> DataFrame:
+    """Numbered members with path columns kept for lookups (checkpointed)."""
+    return checkpoint(number_hierarchy(hierarchy_members(valid, levels, nullable_last), levels, existing))
 
 
 def hierarchy_output(numbered: DataFrame) -> DataFrame:
@@ -99,12 +120,12 @@ def hierarchy_output(numbered: DataFrame) -> DataFrame:
                            F.col("parent_id").cast("bigint").alias("parent_id"))
 
 
-def geo_hierarchy(valid: DataFrame) -> DataFrame:
-    return hierarchy(valid, GEO_LEVELS, nullable_last=True)
+def geo_hierarchy(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return hierarchy(valid, GEO_LEVELS, nullable_last=True, existing=existing)
 
 
-def product_hierarchy(valid: DataFrame) -> DataFrame:
-    return hierarchy(valid, PRODUCT_LEVELS, nullable_last=False)
+def product_hierarchy(valid: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    return hierarchy(valid, PRODUCT_LEVELS, nullable_last=False, existing=existing)
 
 
 def address_members(geo: DataFrame) -> DataFrame:
@@ -155,8 +176,12 @@ def core_stores(valid: DataFrame, geo: DataFrame) -> tuple[DataFrame, DataFrame]
     out = bound.join(addr_by_city, "city_id", "left").select(
         "store_id", "store_type", "store_phone", F.col("city_id").cast("bigint").alias("city_id"),
         F.col("address_id").cast("bigint").alias("address_id"), F.lit("offline").alias("source_system"))
-    added_members = added.select(F.lit("address").alias("level"), F.col("address_id").alias("member_id"),
-                                 F.lit(None).cast("string").alias("name"), F.col("city_id").alias("parent_id"))
+    added_members = added.select(
+        F.lit("address").alias("level"), F.lit(len(GEO_LEVELS) - 1).alias("level_no"),
+        "geo_market", "geo_region", "geo_country", "geo_state", "geo_city",
+        F.lit(None).cast("string").alias("geo_postalcode"), F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("long").alias("first_src"), F.lit("offline").alias("first_feed"),
+        F.col("address_id").cast("long").alias("member_id"), F.col("city_id").cast("long").alias("parent_id"))
     return out, added_members
 
 
@@ -349,3 +374,107 @@ def order_items(valid: DataFrame, products: DataFrame, start: int = 1) -> DataFr
     numbered = assign_dense_keys(kept, ["src_no"], "order_item_id", start=start)
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "sales_amount", "discount",
                            "profit", "shipping_cost")
+
+
+# -- the whole layer -----------------------------------------------------------------
+
+@dataclass
+class CoreLayer:
+    """The normalized layer's working state and its fourteen tables."""
+
+    geo: DataFrame
+    products_h: DataFrame
+    store_addresses: DataFrame
+    stores: DataFrame
+    cashiers: DataFrame
+    products: DataFrame
+    history: History
+    orders: DataFrame
+    items: DataFrame
+
+    def tables(self, load_ts: str) -> dict[str, DataFrame]:
+        ts = F.lit(load_ts).cast("timestamp_ntz")
+        out = {}
+        names = {"market": ("ce_geo_markets", "market_id", "market_name", None),
+                 "region": ("ce_geo_regions", "region_id", "region_name", "market_id"),
+                 "country": ("ce_geo_countries", "country_id", "country_name", "region_id"),
+                 "state": ("ce_geo_states", "state_id", "state_name", "country_id"),
+                 "city": ("ce_geo_cities", "city_id", "city_name", "state_id")}
+        for level, (table, key, name, parent) in names.items():
+            rows = self.geo.where(F.col("level") == level)
+            cols = [F.col("member_id").alias(key), F.col("name").alias(name)]
+            cols += [F.col("parent_id").alias(parent)] if parent else [F.col("first_feed").alias("source_system")]
+            out[table] = rows.select(*cols, ts.alias("ta_insert_dt"))
+        addresses = self.geo.where(F.col("level") == "address").select(
+            F.col("member_id").alias("address_id"), F.col("name").alias("postal_code"),
+            F.col("parent_id").alias("city_id"))
+        extra = self.store_addresses.select(F.col("member_id").alias("address_id"),
+                                            F.col("name").alias("postal_code"), F.col("parent_id").alias("city_id"))
+        out["ce_geo_addresses"] = addresses.unionByName(extra).withColumn("ta_insert_dt", ts)
+        cats = self.products_h.where(F.col("level") == "category")
+        subs = self.products_h.where(F.col("level") == "subcategory")
+        out["ce_product_categories"] = cats.select(F.col("member_id").alias("category_id"),
+                                                   F.col("name").alias("category_name"),
+                                                   F.col("first_feed").alias("source_system"), ts.alias("ta_insert_dt"))
+        out["ce_product_subcategories"] = subs.select(F.col("member_id").alias("subcategory_id"),
+                                                      F.col("name").alias("subcategory_name"),
+                                                      F.col("parent_id").alias("category_id"), ts.alias("ta_insert_dt"))
+        out["ce_products"] = self.products
+        out["ce_customers_scd"] = self.history.all().withColumn("ta_insert_dt", ts)
+        out["ce_stores"] = self.stores.select("store_id", "store_type", "address_id", "store_phone", "source_system",
+                                              ts.alias("ta_insert_dt"))
+        out["ce_cashiers"] = self.cashiers
+        out["ce_orders"] = self.orders.select(
+            "order_id", "customer_surr_id", "order_date", "ship_date", "channel", "store_id", "cashier_id",
+            "device_type", "payment_method", "address_id", "source_system", ts.alias("ta_insert_dt"))
+        out["ce_order_items"] = self.items.withColumn("ta_insert_dt", ts)
+        return out
+
+
+def build_core(valid: DataFrame, load_ts: str) -> CoreLayer:
+    """Every core table from one snapshot of valid rows (a single batch)."""
+    geo = geo_hierarchy(valid)
+    products_h = product_hierarchy(valid)
+    stores, added = core_stores(valid, geo)
+    dated = valid.where(F.col("order_date").isNotNull())
+    products = checkpoint(merge_products(None, product_batch(dated, subcategory_members(products_h)), load_ts))
+    history, day_map = build_history(valid)
+    history = History(checkpoint(history.active), checkpoint(history.closed))
+    orders = bind_orders(order_headers(valid), geo, day_map, history.all())
+    items = order_items(valid, products)
+    return CoreLayer(geo, products_h, added, stores, core_cashiers(valid, load_ts), products, history,
+                     orders, items)
+
+
+def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
+    """Apply a new batch of valid rows; existing keys never change.
+
+    Hierarchy members, stores, cashiers and orders new to the batch are
+    added with keys above the current maxima; products are merged (type 1);
+    customer history is extended (type 2); items are appended.
+    """
+    # Store-added addresses count as existing members so that new address ids
+    # start above them; they carry no first row and are split off again.
+    places = geo_hierarchy(batch, existing=layer.geo.unionByName(layer.store_addresses.select(*layer.geo.columns)))
+    geo = places.where(F.col("first_src").isNotNull())
+    products_h = product_hierarchy(batch, existing=layer.products_h)
+    stores_all, added_all = core_stores(batch, places)
+    new_stores = stores_all.join(layer.stores.select("store_id"), "store_id", "left_anti")
+    stores = layer.stores.unionByName(new_stores)
+    used = new_stores.select(F.col("address_id").alias("member_id"))
+    added = layer.store_addresses.unionByName(added_all.join(used, "member_id", "left_semi").select(
+        *layer.store_addresses.columns))
+    new_cashiers = core_cashiers(batch, load_ts).join(layer.cashiers.select("cashier_id"), "cashier_id", "left_anti")
+    cashiers = layer.cashiers.unionByName(new_cashiers)
+    dated = batch.where(F.col("order_date").isNotNull())
+    products = checkpoint(merge_products(layer.products, product_batch(dated, subcategory_members(products_h)),
+                                         load_ts))
+    days = customer_days(batch)
+    numbers = customer_numbers(days)
+    history, day_map = apply_days(layer.history, days, numbers, max_key(layer.history) + 1)
+    history = History(checkpoint(history.active), checkpoint(history.closed))
+    headers = order_headers(batch).join(layer.orders.select("order_id"), "order_id", "left_anti")
+    orders = layer.orders.unionByName(bind_orders(headers, geo, day_map, history.all()))
+    top_item = layer.items.agg(F.max("order_item_id").alias("m")).first()["m"] or 0
+    items = layer.items.unionByName(order_items(batch, products, start=top_item + 1))
+    return CoreLayer(geo, products_h, added, stores, cashiers, products, history, orders, items)

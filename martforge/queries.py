@@ -559,3 +559,53 @@ def stage_feed_files(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LO
     from martforge.plans.file_loads import load_files
     tables = _staging_tables(spark, folder, "stage_files")
     return load_files(_lines(spark, folder), tables, load_ts)
+
+
+# -- whole-layer jobs -----------------------------------------------------------------
+
+def _catalog(spark: SparkSession, purpose: str):
+    from martforge.plans.storage import Catalog
+    from martforge.session import work_dir
+    return Catalog(spark, work_dir(spark, purpose))
+
+
+def build_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and publish the star schema; row counts of the published tables."""
+    from martforge.plans import publish
+    catalog = _catalog(spark, "mart")
+    publish.build_mart(mart(spark, folder), catalog)
+    return publish.published_counts(catalog, ["dim_date", "dim_product", "dim_customer", "dim_geography",
+                                              "dim_store", "dim_cashier", "fct_sales", "rejects"])
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the whole mart at once and read the fact as readers then see it."""
+    from martforge.plans import publish
+    from martforge.plans.storage import FACT_COLUMNS
+    catalog = _catalog(spark, "mart_refresh")
+    publish.build_mart(mart(spark, folder), catalog)
+    return catalog.read("fct_sales").select(*FACT_COLUMNS)
+
+
+def build_core_layer(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Build, check and publish the fourteen core tables; their row counts."""
+    from martforge.plans import publish
+    from martforge.schemas import CORE_TABLES
+    catalog = _catalog(spark, "core")
+    publish.build_core_layer(staged_rows(spark, folder).valid(), catalog, load_ts)
+    return publish.published_counts(catalog, CORE_TABLES)
+
+
+def refresh_core_incremental(spark: SparkSession, folder: str, ts1: str = "2025-01-01 00:00:00",
+                             ts2: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Core layer built from sales before 2025, then refreshed with the later ones."""
+    from martforge.plans import core, publish
+    from martforge.schemas import CORE_TABLES
+    valid = staged_rows(spark, folder).valid()
+    dated = valid.where(F.col("order_date").isNotNull())
+    catalog = _catalog(spark, "core_incremental")
+    layer = core.build_core(dated.where(F.col("order_date") < core.BATCH_SPLIT), ts1)
+    publish.publish_core(layer, catalog, ts1)
+    layer = core.refresh_core(layer, dated.where(F.col("order_date") >= core.BATCH_SPLIT), ts2)
+    publish.publish_core(layer, catalog, ts2)
+    return publish.published_counts(catalog, CORE_TABLES)
