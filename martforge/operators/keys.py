@@ -5,16 +5,17 @@ stands in for identity columns.  A window without a partition would pull
 every row into one task, and ``monotonically_increasing_id`` alone leaves
 gaps.  Instead the rows are range-partitioned on the order, sorted inside
 each partition and given a per-partition position; the only data that meets
-in one place is the table of per-partition counts, one row per partition.
+in one place is the table of per-partition counts, one row per partition,
+which is small enough to read on the driver by construction.
 The positions are frozen with a reliable checkpoint, because range
 boundaries are sampled and could move if the plan ran twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.session import checkpoint
@@ -28,7 +29,8 @@ def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
 
 def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str,
                       start: int | Column = 1, num_partitions: int | None = None,
-                      presorted: bool = False) -> DataFrame:
+                      presorted: bool = False,
+                      then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``key`` numbering the rows start, start+1, ... in ``order_by`` order.
 
     The order should be total (ties get arbitrary but distinct numbers).
@@ -36,7 +38,9 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str,
     projections) of a checkpoint that is already range-partitioned and
     sorted in this order, such as the output of this function: no shuffle
     is needed then, and the positions are reproducible without a new
-    checkpoint.
+    checkpoint.  ``then`` is a projection applied after the sort and stored
+    in the same checkpoint, so expensive per-row work runs once, after the
+    sampling pass of the range partitioner.
     """
     spark = df.sparkSession
     if presorted:
@@ -44,28 +48,26 @@ def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str,
     else:
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         order = _as_columns(order_by)
-        ranged = (
-            df.repartitionByRange(n, *order)
-            .sortWithinPartitions(*order)
-            .withColumn("_mid", F.monotonically_increasing_id())
-        )
-        ranged = checkpoint(ranged)
+        ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        if then is not None:
+            ranged = then(ranged)
+        ranged = checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _POSITION_BITS)
     local = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
-    counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the cumulative offset is computed on a table
-    # whose size is bounded by the partition count, never by the data.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+    # One row per partition: the table of counts is bounded by the partition
+    # count, never by the data, so it is brought to the driver and turned
+    # into cumulative offsets that the rows look up by partition index.
+    counts = {r["_part"]: r["_n"] for r in
+              ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    offsets, running = [], 0
+    for index in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(index, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (
-        ranged.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(key, (F.col("_off") + local + start_col).cast("bigint"))
-        .drop("_mid", "_part", "_off")
-    )
+    if not offsets:
+        return ranged.withColumn(key, F.lit(None).cast("bigint")).drop("_mid")
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    return ranged.withColumn(key, (offset + local + start_col).cast("bigint")).drop("_mid")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str],

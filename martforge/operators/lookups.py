@@ -24,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_members(members: DataFrame, count_col: str, hot_share: float) -> DataFrame:
-    """Members holding more than ``hot_share`` of all counted rows.
+def hot_members(members: DataFrame, count_col: str, hot_share: float, total_rows: int | None = None) -> DataFrame:
+    """Members holding more than ``hot_share`` of ``total_rows``.
 
-    There can be at most ``1 / hot_share`` of them, which bounds the size
-    of what is broadcast.
+    ``total_rows`` must be at least the sum of the counts (it is summed from
+    the members if not given).  There can be at most ``1 / hot_share`` hot
+    members, which bounds the size of what is broadcast.
     """
-    total = members.agg(F.sum(count_col).alias("t")).first()["t"] or 0
+    total = total_rows if total_rows is not None else (members.agg(F.sum(count_col).alias("t")).first()["t"] or 0)
     threshold = max(1.0, total * hot_share)
     return members.where(F.col(count_col) > F.lit(threshold))
 
@@ -51,10 +52,11 @@ def _prefixed(df: DataFrame, cols: Sequence[str], prefix: str) -> DataFrame:
 
 def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str,
                count_col: str | None = None, null_safe: bool = False,
-               hot_share: float | None = None) -> DataFrame:
+               hot_share: float | None = None, total_rows: int | None = None) -> DataFrame:
     """Left-join ``rows`` to ``members`` on ``on`` and add column ``key``.
 
-    ``count_col`` names the members' row counts and turns on the heat split.
+    ``count_col`` names the members' row counts and turns on the heat split;
+    ``total_rows`` (an upper bound of their sum) saves a pass to sum them.
     ``null_safe`` makes NULL match NULL on every key column.
     """
     on = list(on)
@@ -64,7 +66,7 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str,
         return joined.drop(*["_m_" + c for c in on])
     spark = rows.sparkSession
     share = hot_share or 1.0 / (2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hot = _prefixed(hot_members(members.select(*on, key, count_col), count_col, share)
+    hot = _prefixed(hot_members(members.select(*on, key, count_col), count_col, share, total_rows)
                     .select(*on, F.col(key).alias("_hot_key")), on, "_h_")
     tagged = rows.join(F.broadcast(hot), _equal(rows, hot, [(c, "_h_" + c) for c in on], null_safe), "left")
     tagged = tagged.drop(*["_h_" + c for c in on])

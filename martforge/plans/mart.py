@@ -19,6 +19,7 @@ from martforge.operators.keys import assign_dense_keys, first_per_key
 from martforge.operators.lookups import lookup_key
 from martforge.plans.prepare import StagedRows
 from martforge.schemas import FACT_COLUMNS
+from martforge.session import checkpoint
 
 GEO_SOURCE = ["geo_market", "geo_region", "geo_country", "geo_state", "geo_city", "geo_postalcode"]
 GEO_DIM = ["market", "region", "country", "state", "city", "postal_code"]
@@ -74,15 +75,17 @@ def build_dim_cashier(valid: DataFrame) -> DataFrame:
     return first.select("cashier_id", *[F.col(c).alias(c.replace("cashier_", "")) for c in cols])
 
 
-def resolve_keys(rows: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame) -> DataFrame:
+def resolve_keys(rows: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame,
+                 total_rows: int | None = None) -> DataFrame:
     """Add product_surr_id, customer_surr_id and geography_id to valid rows."""
-    out = lookup_key(rows, products, ["product_id"], "product_surr_id", count_col="rows")
-    out = lookup_key(out, customers, ["customer_id"], "customer_surr_id", count_col="rows")
+    out = lookup_key(rows, products, ["product_id"], "product_surr_id", count_col="rows", total_rows=total_rows)
+    out = lookup_key(out, customers, ["customer_id"], "customer_surr_id", count_col="rows", total_rows=total_rows)
     geo = geography.select(*[F.col(t).alias(s) for s, t in zip(GEO_SOURCE, GEO_DIM)], "geography_id", "rows")
-    return lookup_key(out, geo, GEO_SOURCE, "geography_id", count_col="rows", null_safe=True)
+    return lookup_key(out, geo, GEO_SOURCE, "geography_id", count_col="rows", null_safe=True, total_rows=total_rows)
 
 
-def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame) -> DataFrame:
+def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame,
+               total_rows: int | None = None) -> DataFrame:
     """One row per valid row with an order date, numbered by source order.
 
     Every valid row resolves all three keys, so a fact is known before the
@@ -93,7 +96,7 @@ def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geog
         "src_no", "order_id", "order_date", "customer_id", "product_id", *GEO_SOURCE,
         "store_id", "cashier_id", "channel", "quantity", "sales", "discount", "profit", "shipping_cost")
     numbered = assign_dense_keys(dated, ["src_no"], "sales_id", presorted=True)
-    resolved = resolve_keys(numbered, products, customers, geography)
+    resolved = resolve_keys(numbered, products, customers, geography, total_rows)
     facts = resolved.select(
         "sales_id", "src_no", "order_id", C.date_key("order_date").alias("date_id"),
         "customer_surr_id", "product_surr_id", "geography_id", "store_id", "cashier_id", "channel",
@@ -131,7 +134,9 @@ class Mart:
 
     @cached_property
     def fact_with_src(self) -> DataFrame:
-        return build_fact(self.valid, self.products, self.customers, self.geography)
+        """The fact with its rows' src_no, materialized once for all readers."""
+        return checkpoint(build_fact(self.valid, self.products, self.customers, self.geography,
+                                     self.staged.total_rows))
 
     def dim_date(self) -> DataFrame:
         return build_dim_date(self.valid)

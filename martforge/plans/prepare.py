@@ -44,10 +44,15 @@ def source_order(with_feed: bool = True) -> list[Column]:
     return order
 
 
-def number_rows(stacked: DataFrame) -> DataFrame:
-    """Add ``src_no`` 1..N in source order (checkpointed)."""
-    numbered = assign_dense_keys(stacked, source_order(), "src_no")
-    return numbered.select("src_no", "feed", *FEED_COLUMNS, "ta_insert_dt")
+def number_rows(stacked: DataFrame, cleansed: bool = False) -> DataFrame:
+    """Add ``src_no`` 1..N in source order (checkpointed).
+
+    With ``cleansed`` the typed values, flags and reject reason are computed
+    once, after the sort, and stored in the same checkpoint.
+    """
+    base = stacked.select("feed", *FEED_COLUMNS, "ta_insert_dt")
+    numbered = assign_dense_keys(base, source_order(), "src_no", then=cleanse if cleansed else None)
+    return numbered.select("src_no", *[c for c in numbered.columns if c != "src_no"])
 
 
 def text_checks() -> dict[str, Column]:
@@ -112,20 +117,30 @@ def conformed_columns() -> list[Column]:
 class StagedRows:
     """The numbered rows of both staging tables and their cleansed views."""
 
-    def __init__(self, numbered: DataFrame):
-        self.rows = numbered
+    def __init__(self, cleansed_rows: DataFrame):
+        self._cleansed = cleansed_rows
+        self.rows = cleansed_rows.select("src_no", "feed", *FEED_COLUMNS, "ta_insert_dt")
+        self._total: int | None = None
+
+    @property
+    def total_rows(self) -> int:
+        """Number of staged rows: the largest src_no (read from the checkpoint once)."""
+        if self._total is None:
+            self._total = int(self.rows.agg(F.max("src_no")).first()[0] or 0)
+        return self._total
 
     @classmethod
     def from_staging(cls, spark: SparkSession, online_path, offline_path) -> "StagedRows":
-        return cls(number_rows(scan_staging(spark, online_path, offline_path)))
+        return cls(number_rows(scan_staging(spark, online_path, offline_path), cleansed=True))
 
     @classmethod
     def from_frames(cls, online: DataFrame, offline: DataFrame) -> "StagedRows":
         from martforge.sources.tables import stack_feeds
-        return cls(number_rows(stack_feeds(online, offline)))
+        return cls(number_rows(stack_feeds(online, offline), cleansed=True))
 
     def cleansed(self) -> DataFrame:
-        return cleanse(self.rows)
+        """Numbered rows with typed values (``v_*``), flags and reject_reason."""
+        return self._cleansed
 
     def conformed(self) -> DataFrame:
         """src_no, feed, 41 typed feed columns, ta_insert_dt."""

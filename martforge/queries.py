@@ -23,12 +23,21 @@ from martforge.sources.tables import read_feed, read_staged, scan_staging, table
 
 # -- shared inputs -----------------------------------------------------------
 
+def _staging_paths(folder: str) -> list[str]:
+    return [table_path(folder, "online_staged"), table_path(folder, "offline_staged")]
+
+
 def staged_rows(spark: SparkSession, folder: str) -> StagedRows:
-    return StagedRows.from_staging(spark, table_path(folder, "online_staged"), table_path(folder, "offline_staged"))
+    """The numbered, cleansed staging snapshot, shared by jobs of the session."""
+    from martforge.snapshots import shared
+    paths = _staging_paths(folder)
+    return shared(spark, "staged_rows", paths, lambda: StagedRows.from_staging(spark, *paths))
 
 
 def mart(spark: SparkSession, folder: str) -> Mart:
-    return Mart(staged_rows(spark, folder))
+    """The star schema of the staging snapshot, shared by jobs of the session."""
+    from martforge.snapshots import shared
+    return shared(spark, "mart", _staging_paths(folder), lambda: Mart(staged_rows(spark, folder)))
 
 
 def _export(spark: SparkSession, folder: str, feed: str) -> DataFrame:
