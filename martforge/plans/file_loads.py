@@ -33,21 +33,23 @@ def new_records(records: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
 
 def load_records(records: DataFrame, bad: DataFrame, tables: dict[str, StagingTable], load_ts: str,
                  load_id: str | None = None) -> DataFrame:
-    """Append new records of every feed under one load; return the manifest."""
+    """Append new records of every feed under one load; return the manifest.
+
+    Each record keeps its file_name and record_no in the load's files, so
+    the manifest is read back from what was written.
+    """
+    from martforge.sources.feed_files import file_feed
     load_id = load_id or load_id_for(load_ts)
     manifests = []
     for feed, table in tables.items():
         if not table.is_committed(load_id):
             batch = new_records(records, table.read(), feed)
-            table.write_load(batch, load_ts, load_id)
-            manifest_path = join_path(table.root, "manifests", f"load={load_id}")
-            batch.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id").write.mode(
-                "overwrite").parquet(manifest_path)
+            table.write_load(batch, load_ts, load_id, keep=["file_name", "record_no"])
             bad_path = join_path(table.root, "quarantine", f"load={load_id}")
-            bad.write.mode("overwrite").parquet(bad_path)
-            table.commit_load(load_id, {"manifest": manifest_path, "quarantine": bad_path})
-        path = table.extra_path(load_id, "manifest")
-        manifests.append(table.spark.read.parquet(path))
+            bad.where(file_feed(F.col("file_name")) == feed).write.mode("overwrite").parquet(bad_path)
+            table.commit_load(load_id, {"quarantine": bad_path})
+        written = table.spark.read.parquet(table.data_path(load_id))
+        manifests.append(written.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id"))
     out = manifests[0]
     for m in manifests[1:]:
         out = out.unionByName(m)
@@ -55,5 +57,13 @@ def load_records(records: DataFrame, bad: DataFrame, tables: dict[str, StagingTa
 
 
 def load_files(lines: DataFrame, tables: dict[str, StagingTable], load_ts: str) -> DataFrame:
-    records, bad = scan_feed_lines(lines)
+    records, bad = parsed_once(lines)
     return load_records(records, bad, tables, load_ts)
+
+
+def parsed_once(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once; both feeds' loads and the quarantine read the result."""
+    from martforge.session import checkpoint
+    from martforge.sources.feed_files import assemble_records, bind_fields, malformed, split_fields
+    parsed = checkpoint(split_fields(assemble_records(lines)))
+    return bind_fields(parsed), malformed(parsed)

@@ -32,10 +32,13 @@ def _writer(df: DataFrame):
 
 
 def _first_problem(frames: dict[str, DataFrame]) -> str | None:
-    for label, df in frames.items():
-        if df.limit(1).count() > 0:
-            return label
-    return None
+    """The label of the first check that returned rows, all checks in one job."""
+    probes = [df.limit(1).select(F.lit(i).alias("i")) for i, df in enumerate(frames.values())]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    found = sorted(r["i"] for r in union.collect())
+    return list(frames)[found[0]] if found else None
 
 
 def validate_mart(catalog: Catalog, build: str) -> None:

@@ -34,6 +34,7 @@ class StagingTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.feed = feed
+        self._entries: list[dict] | None = None
 
     # -- the commit log ------------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -42,11 +43,12 @@ class StagingTable:
         except AnalysisException:
             return None
 
-    def loads(self) -> list[dict]:
-        log = self._log()
-        if log is None:
-            return []
-        return [r.asDict() for r in log.orderBy("seq").collect()]
+    def loads(self, refresh: bool = False) -> list[dict]:
+        """Committed loads in commit order (the log is read once per table object)."""
+        if self._entries is None or refresh:
+            log = self._log()
+            self._entries = [] if log is None else [r.asDict() for r in log.orderBy("seq").collect()]
+        return self._entries
 
     def is_committed(self, load_id: str) -> bool:
         return any(entry["load_id"] == load_id for entry in self.loads())
@@ -57,6 +59,7 @@ class StagingTable:
             [(load_id, seq, paths, extra or {})],
             "load_id string, seq int, paths array<string>, extra map<string,string>")
         entry.write.mode("overwrite").parquet(join_path(self.root, "_loads", f"entry={load_id}"))
+        self._entries = None
 
     # -- reading -------------------------------------------------------------------
     def paths(self) -> list[str]:
@@ -89,10 +92,16 @@ class StagingTable:
     def data_path(self, load_id: str) -> str:
         return join_path(self.root, "data", f"load={load_id}")
 
-    def write_load(self, rows: DataFrame, load_ts: str | datetime, load_id: str | None = None) -> str:
-        """Write a load's rows, stamped with ``load_ts``, without committing."""
+    def write_load(self, rows: DataFrame, load_ts: str | datetime, load_id: str | None = None,
+                   keep: list[str] | None = None) -> str:
+        """Write a load's rows, stamped with ``load_ts``, without committing.
+
+        ``keep`` names extra columns stored with the load (such as where a
+        record came from); readers of the table do not see them.
+        """
         load_id = load_id or load_id_for(load_ts)
-        stamped = rows.select(*feed_columns(self.feed), F.lit(str(load_ts)).cast("timestamp_ntz").alias("ta_insert_dt"))
+        stamped = rows.select(*feed_columns(self.feed), F.lit(str(load_ts)).cast("timestamp_ntz").alias("ta_insert_dt"),
+                              *(keep or []))
         stamped.write.mode("overwrite").parquet(self.data_path(load_id))
         return load_id
 

@@ -14,9 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans.file_loads import MANIFEST_COLUMNS, load_records
+from martforge.plans.file_loads import MANIFEST_COLUMNS, load_records, parsed_once
 from martforge.session import join_path
-from martforge.sources.feed_files import scan_feed_lines
 from martforge.sources.staging_store import StagingTable
 from martforge.streaming.records import line_stream
 
@@ -30,7 +29,7 @@ def batch_load_ts(base_ts: str, batch_id: int) -> str:
 def start(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable], work_root: str,
           base_ts: str, available_now: bool = True):
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        records, bad = scan_feed_lines(batch)
+        records, bad = parsed_once(batch)
         load_records(records, bad, tables, batch_load_ts(base_ts, batch_id), load_id=f"stream_{batch_id:08d}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
@@ -42,15 +41,18 @@ def start(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable]
 
 def appended_records(spark: SparkSession, tables: dict[str, StagingTable]) -> DataFrame:
     """Every record the stream appended: feed, file_name, record_no, row_id."""
-    paths = []
-    for table in tables.values():
-        for entry in table.loads():
-            manifest = (entry.get("extra") or {}).get("manifest")
-            if manifest and entry["load_id"].startswith("stream_"):
-                paths.append(manifest)
-    if not paths:
+    parts = []
+    for feed, table in tables.items():
+        for entry in table.loads(refresh=True):
+            if entry["load_id"].startswith("stream_"):
+                written = spark.read.parquet(table.data_path(entry["load_id"]))
+                parts.append(written.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id"))
+    if not parts:
         return spark.createDataFrame([], "feed string, file_name string, record_no bigint, row_id string")
-    return spark.read.parquet(*paths).select(*MANIFEST_COLUMNS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*MANIFEST_COLUMNS)
 
 
 def run_until_caught_up(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable], work_root: str,
