@@ -275,56 +275,67 @@ def empty_history(spark) -> History:
     return History(e, e)
 
 
-def apply_days(history: History, days: DataFrame, numbers: DataFrame, next_key: int) -> tuple[History, DataFrame]:
+def apply_days(history: History, days: DataFrame, numbers: DataFrame, next_key: int,
+               day_range: tuple | None = None, with_day_map: bool = True) -> tuple[History, DataFrame | None]:
     """Apply a batch of customer days to the history.
 
     The batch continues each customer's active version: a day whose values
     differ from the previous day's closes the current version and opens a
     new one.  Days on or before the active version's start are rejected.
+    Active versions and the batch's days are stacked and pass through one
+    set of windows per customer, so a single shuffle serves the whole pass;
+    customers without new days come out unchanged.
+
     New versions take keys from a block per customer above ``next_key``:
-    ``next_key + (cust_no - 1) * span + (day - first day)``.
+    ``next_key + (cust_no - 1) * span + (day - first day)``.  ``day_range``
+    (first day, number of days) fixes the block size without a pass over the
+    batch.
 
     Returns the new history and the day map (customer_id, day, start_dt) of
-    the batch, which binds any date of the batch to its version.
+    the batch, which binds any date of the batch to its version (None
+    without ``with_day_map``).
     """
-    active = history.active
-    starts = active.select("customer_id", F.col("start_dt").alias("_a_start"))
-    fresh = (days.join(starts, "customer_id", "left")
-             .where(F.col("_a_start").isNull() | (F.col("day") > F.col("_a_start"))).drop("_a_start"))
-    touched = fresh.select("customer_id").distinct()
-    current = (active.join(touched, "customer_id", "left_semi")
-               .select("customer_id", F.col("start_dt").alias("day"), *CUSTOMER_VALUES,
-                       F.col("source_system").alias("feed"), F.col("customer_surr_id").alias("key")))
-    seq = current.unionByName(fresh.select("customer_id", "day", *CUSTOMER_VALUES, "feed",
-                                           F.lit(None).cast("bigint").alias("key")))
-    w = Window.partitionBy("customer_id").orderBy("day")
+    current = history.active.select(
+        "customer_id", F.col("start_dt").alias("day"), *CUSTOMER_VALUES, F.col("source_system").alias("feed"),
+        F.col("customer_surr_id").alias("key"))
+    seq = current.unionByName(days.select("customer_id", "day", *CUSTOMER_VALUES, "feed",
+                                          F.lit(None).cast("bigint").alias("key")))
+    per_customer = Window.partitionBy("customer_id")
+    seq = seq.withColumn("_a_start", F.max(F.when(F.col("key").isNotNull(), F.col("day"))).over(per_customer))
+    seq = seq.where(F.col("key").isNotNull() | F.col("_a_start").isNull() | (F.col("day") > F.col("_a_start")))
+    w = per_customer.orderBy("day")
     values = F.struct(*CUSTOMER_VALUES)
     seq = seq.withColumn("_prev", F.lag(values).over(w)).withColumn("_pos", F.row_number().over(w))
     seq = seq.withColumn("_start", (F.col("_pos") == 1) | (values != F.col("_prev")))
     seq = seq.withColumn("start_dt", F.max(F.when(F.col("_start"), F.col("day"))).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    seq = checkpoint(seq)
-    day_map = seq.where(F.col("key").isNull()).select("customer_id", "day", "start_dt")
-    versions = seq.where(F.col("_start")).withColumn(
-        "end_dt", F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")))
-    bounds = fresh.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    span = ((bounds["hi"] - bounds["lo"]).days + 1) if bounds["lo"] is not None else 1
-    lo = bounds["lo"]
+    day_map = (seq.where(F.col("key").isNull()).select("customer_id", "day", "start_dt")
+               if with_day_map else None)
+    versions = seq.where(F.col("_start")).withColumn("end_dt", F.lead("day").over(w))
+    if day_range is None:
+        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        lo = bounds["lo"]
+        span = ((bounds["hi"] - lo).days + 1) if lo is not None else 1
+    else:
+        lo, span = day_range
+    new_key = (F.lit(next_key) + (F.col("cust_no") - 1) * F.lit(span)
+               + F.datediff(F.col("day"), F.lit(lo).cast("date"))) if lo is not None else F.lit(None)
     keyed = versions.join(numbers, "customer_id", "left").withColumn(
-        "customer_surr_id",
-        F.coalesce(F.col("key"),
-                   F.lit(next_key) + (F.col("cust_no") - 1) * F.lit(span)
-                   + F.datediff(F.col("day"), F.lit(lo).cast("date")) if lo is not None else F.col("key")))
-    shaped = keyed.select(
+        "customer_surr_id", F.coalesce(F.col("key"), new_key))
+    shaped = checkpoint(keyed.select(
         F.col("customer_surr_id").cast("bigint").alias("customer_surr_id"), "customer_id", *CUSTOMER_VALUES,
         F.col("day").alias("start_dt"), "end_dt", F.col("end_dt").isNull().alias("is_active"),
-        F.col("feed").alias("source_system"))
-    untouched = active.join(touched, "customer_id", "left_anti")
-    new_active = untouched.unionByName(shaped.where(F.col("is_active")))
+        F.col("feed").alias("source_system")))
+    new_active = shaped.where(F.col("is_active"))
     new_closed = history.closed.unionByName(shaped.where(~F.col("is_active")))
     return History(new_active.select(*HISTORY_COLUMNS), new_closed.select(*HISTORY_COLUMNS)), day_map
 
 
+def key_block_end(next_key: int, customers: int, span: int) -> int:
+    """First key above every key that a batch starting at ``next_key`` can take."""
+    return next_key + customers * span
+
+
 def max_key(history: History) -> int:
     row = history.all().agg(F.max("customer_surr_id").alias("m")).first()
     return int(row["m"] or 0)
@@ -439,7 +450,6 @@ def build_core(valid: DataFrame, load_ts: str) -> CoreLayer:
     dated = valid.where(F.col("order_date").isNotNull())
     products = checkpoint(merge_products(None, product_batch(dated, subcategory_members(products_h)), load_ts))
     history, day_map = build_history(valid)
-    history = History(checkpoint(history.active), checkpoint(history.closed))
     orders = bind_orders(order_headers(valid), geo, day_map, history.all())
     items = order_items(valid, products)
     return CoreLayer(geo, products_h, added, stores, core_cashiers(valid, load_ts), products, history,
@@ -472,7 +482,6 @@ def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
     days = customer_days(batch)
     numbers = customer_numbers(days)
     history, day_map = apply_days(layer.history, days, numbers, max_key(layer.history) + 1)
-    history = History(checkpoint(history.active), checkpoint(history.closed))
     headers = order_headers(batch).join(layer.orders.select("order_id"), "order_id", "left_anti")
     orders = layer.orders.unionByName(bind_orders(headers, geo, day_map, history.all()))
     top_item = layer.items.agg(F.max("order_item_id").alias("m")).first()["m"] or 0

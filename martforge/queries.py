@@ -428,7 +428,6 @@ def core_customers_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     days = core.customer_days(valid)
     numbers = core.customer_numbers(days)
     first, _ = core.apply_days(core.empty_history(spark), days.where(F.col("day") < core.BATCH_SPLIT), numbers, 1)
-    first = core.History(checkpoint_frame(first.active), checkpoint_frame(first.closed))
     merged, _ = core.apply_days(first, days.where(F.col("day") >= core.BATCH_SPLIT), numbers,
                                 core.max_key(first) + 1)
     return merged.all()
@@ -440,20 +439,33 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
 
 
 def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
-    """History rebuilt by applying each calendar month's sales in turn."""
+    """History rebuilt by applying each calendar month's sales in turn.
+
+    One pass per month present, in month order.  Only the active versions
+    are carried from pass to pass; the versions a pass closes are kept as
+    they are.  Each month's keys come from a block above all earlier ones.
+    """
+    import calendar
     from martforge.plans import core
     valid = staged_rows(spark, folder).valid()
     days = checkpoint_frame(core.customer_days(valid).withColumn("_month", F.trunc("day", "month")))
     numbers = checkpoint_frame(core.customer_numbers(days))
+    customers = numbers.count()
     months = [r["_month"] for r in days.select("_month").distinct().orderBy("_month").collect()]
     history = core.empty_history(spark)
+    closed_parts = []
     next_key = 1
     for month in months:
+        span = calendar.monthrange(month.year, month.month)[1]
         batch = days.where(F.col("_month") == F.lit(month)).drop("_month")
-        history, _ = core.apply_days(history, batch, numbers, next_key)
-        history = core.History(checkpoint_frame(history.active), checkpoint_frame(history.closed))
-        next_key = core.max_key(history) + 1
-    return history.all()
+        history, _ = core.apply_days(core.History(history.active, history.closed.limit(0)), batch, numbers,
+                                     next_key, day_range=(month, span), with_day_map=False)
+        closed_parts.append(history.closed)
+        next_key = core.key_block_end(next_key, customers, span)
+    out = history.active
+    for part in closed_parts:
+        out = out.unionByName(part)
+    return out.select(*core.HISTORY_COLUMNS)
 
 
 def core_orders(spark: SparkSession, folder: str) -> DataFrame:

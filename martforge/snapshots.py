@@ -3,9 +3,9 @@
 Numbering and cleansing the staged rows is the most expensive common step of
 nearly every job.  Jobs of one Spark application that read the same staging
 files share the checkpointed result instead of rebuilding it.  The key is
-the list of input files with their sizes and modification times, so any
-change to the staging tables (an appended load, a rewritten file) makes a
-new snapshot.
+the list of input files (with sizes and modification times where the files
+are local), so any change to the staging tables (an appended load, a
+rewritten file) makes a new snapshot.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ _LIMIT = 8
 
 
 def file_state(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, size, mtime) of every file under ``paths``; remote files by path only."""
+    """(path, size, mtime) of every local file under ``paths``.
+
+    For other file systems the key is the table's file listing: Spark writes
+    new file names for every append or rewrite, so any change shows there.
+    """
     state = []
     for path in paths:
         local = local_path(path)
@@ -37,7 +41,7 @@ def file_state(spark: SparkSession, paths: list[str]) -> tuple:
             st = os.stat(local)
             state.append((local, st.st_size, st.st_mtime_ns))
         else:
-            state.append((path, -1, -1))
+            state.extend((f, -1, -1) for f in sorted(spark.read.parquet(path).inputFiles()))
     return tuple(state)
 
 
