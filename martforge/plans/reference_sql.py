@@ -2,7 +2,8 @@
 
 Each job's statement lives in ``sql/<job>.sql`` as a final SELECT over the
 shared steps of ``sql/warehouse_prelude.sql`` (numbered union, cleansing,
-valid rows, dimensions and fact).  The statements read the tables
+valid rows, dimensions and fact); a statement that needs steps of its own
+starts with further ``, name AS (...)`` definitions.  The statements read the tables
 ``online_staged``, ``offline_staged``, ``online_feed`` and ``offline_feed``
 and are written in the DuckDB dialect.
 """
