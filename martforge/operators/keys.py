@@ -7,7 +7,7 @@ gaps.  Instead the rows are range-partitioned on the order, sorted inside
 each partition and given a per-partition position; the only data that meets
 in one place is the table of per-partition counts, one row per partition,
 which is small enough to read on the driver by construction.
-The positions are frozen with a reliable checkpoint, because range
+The positions are frozen by writing them with the rows, because range
 boundaries are sampled and could move if the plan ran twice.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.session import checkpoint
@@ -27,47 +27,66 @@ def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _offsets(positions: DataFrame, mid_col: str) -> Column:
+    """Offset of each partition's first row, as a lookup by partition index.
+
+    The counts table has one row per partition, so it is small enough to be
+    read on the driver by construction.
+    """
+    part = F.shiftright(F.col(mid_col), _POSITION_BITS)
+    counts = {r["_part"]: r["_n"] for r in
+              positions.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()}
+    offsets, running = [], 0
+    for index in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(index, 0)
+    if not offsets:
+        return F.lit(None).cast("bigint")
+    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+
+
 def assign_dense_keys(df: DataFrame, order_by: Sequence[str | Column], key: str,
                       start: int | Column = 1, num_partitions: int | None = None,
-                      presorted: bool = False,
-                      then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                      then: Callable[[DataFrame], DataFrame] | None = None,
+                      keep_position: str | None = None) -> DataFrame:
     """Add ``key`` numbering the rows start, start+1, ... in ``order_by`` order.
 
     The order should be total (ties get arbitrary but distinct numbers).
-    With ``presorted`` the frame must be a narrow derivation (filters and
-    projections) of a checkpoint that is already range-partitioned and
-    sorted in this order, such as the output of this function: no shuffle
-    is needed then, and the positions are reproducible without a new
-    checkpoint.  ``then`` is a projection applied after the sort and stored
-    in the same checkpoint, so expensive per-row work runs once, after the
-    sampling pass of the range partitioner.
+    The rows are range-partitioned and sorted, each row's position
+    (partition index and index inside it) is stored with the materialized
+    table, and the key is computed from the stored position and the
+    per-partition offsets, so it does not depend on how the table is read
+    back.  ``then`` is a projection applied after the sort and stored in the
+    same table, so expensive per-row work runs once.  ``keep_position``
+    keeps the stored position under that name for ``number_subset``.
     """
     spark = df.sparkSession
-    if presorted:
-        ranged = df.withColumn("_mid", F.monotonically_increasing_id())
-    else:
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        order = _as_columns(order_by)
-        ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-        if then is not None:
-            ranged = then(ranged)
-        ranged = checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _as_columns(order_by)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if then is not None:
+        ranged = then(ranged)
+    stored = checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()), "dense-keys")
     local = F.col("_mid").bitwiseAND((1 << _POSITION_BITS) - 1)
-    # One row per partition: the table of counts is bounded by the partition
-    # count, never by the data, so it is brought to the driver and turned
-    # into cumulative offsets that the rows look up by partition index.
-    counts = {r["_part"]: r["_n"] for r in
-              ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n")).collect()}
-    offsets, running = [], 0
-    for index in range(max(counts) + 1 if counts else 0):
-        offsets.append(running)
-        running += counts.get(index, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if not offsets:
-        return ranged.withColumn(key, F.lit(None).cast("bigint")).drop("_mid")
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-    return ranged.withColumn(key, (offset + local + start_col).cast("bigint")).drop("_mid")
+    out = stored.withColumn(key, (_offsets(stored.select("_mid"), "_mid") + local + start_col).cast("bigint"))
+    if keep_position:
+        return out.withColumnRenamed("_mid", keep_position)
+    return out.drop("_mid")
+
+
+def number_subset(df: DataFrame, position: str, key: str, start: int = 1) -> DataFrame:
+    """Number a subset of rows of a table keyed by ``assign_dense_keys``.
+
+    ``position`` is the stored position kept by ``keep_position``.  The
+    subset keeps the parent's order: rows are ranked inside each original
+    range partition (a window over one partition's rows) and shifted by the
+    subset's own per-partition offsets.
+    """
+    part = F.shiftright(F.col(position), _POSITION_BITS)
+    w = Window.partitionBy(part).orderBy(F.col(position))
+    offset = _offsets(df.select(position), position)
+    return df.withColumn(key, (offset + F.row_number().over(w) - 1 + F.lit(start)).cast("bigint"))
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str, value_cols: Sequence[str],

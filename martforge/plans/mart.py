@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
-from martforge.operators.keys import assign_dense_keys, first_per_key
+from martforge.operators.keys import assign_dense_keys, first_per_key, number_subset
 from martforge.operators.lookups import lookup_key
-from martforge.plans.prepare import StagedRows
+from martforge.plans.prepare import POSITION, StagedRows
 from martforge.schemas import FACT_COLUMNS
 from martforge.session import checkpoint
 
@@ -89,13 +89,13 @@ def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geog
     """One row per valid row with an order date, numbered by source order.
 
     Every valid row resolves all three keys, so a fact is known before the
-    lookups: ``sales_id`` is assigned on the numbered rows, which are
-    already in source order, without another sort.
+    lookups: ``sales_id`` is assigned from the rows' stored positions, ranking
+    rows only inside each range partition of the numbering.
     """
     dated = valid.where(F.col("order_date").isNotNull()).select(
-        "src_no", "order_id", "order_date", "customer_id", "product_id", *GEO_SOURCE,
+        "src_no", POSITION, "order_id", "order_date", "customer_id", "product_id", *GEO_SOURCE,
         "store_id", "cashier_id", "channel", "quantity", "sales", "discount", "profit", "shipping_cost")
-    numbered = assign_dense_keys(dated, ["src_no"], "sales_id", presorted=True)
+    numbered = number_subset(dated, POSITION, "sales_id").drop(POSITION)
     resolved = resolve_keys(numbered, products, customers, geography, total_rows)
     facts = resolved.select(
         "sales_id", "src_no", "order_id", C.date_key("order_date").alias("date_id"),

@@ -20,6 +20,7 @@ from martforge.schemas import (DISCOUNT_TYPE, FEED_CHANNEL, FEED_COLUMNS, MONEY_
 from martforge.sources.tables import scan_staging
 
 ROW_ID_WIDTH = 20
+POSITION = "src_pos"  # stored position of a numbered row, for numbering subsets in order
 
 # Reject reasons, in the order they are tested.
 REJECT_REASONS = ["missing_key", "bad_money", "missing_sales", "bad_quantity", "bad_discount",
@@ -51,7 +52,8 @@ def number_rows(stacked: DataFrame, cleansed: bool = False) -> DataFrame:
     once, after the sort, and stored in the same checkpoint.
     """
     base = stacked.select("feed", *FEED_COLUMNS, "ta_insert_dt")
-    numbered = assign_dense_keys(base, source_order(), "src_no", then=cleanse if cleansed else None)
+    numbered = assign_dense_keys(base, source_order(), "src_no", then=cleanse if cleansed else None,
+                                 keep_position=POSITION)
     return numbered.select("src_no", *[c for c in numbered.columns if c != "src_no"])
 
 
@@ -152,6 +154,6 @@ class StagedRows:
                 .select("src_no", "feed", "row_id", "ta_insert_dt", F.col("reject_reason").alias("reason")))
 
     def valid(self) -> DataFrame:
-        """Conformed rows without a reject reason."""
+        """Conformed rows without a reject reason (with their stored position)."""
         return (self.cleansed().where(F.col("reject_reason").isNull())
-                .select("src_no", "feed", *conformed_columns(), "ta_insert_dt"))
+                .select("src_no", "feed", *conformed_columns(), "ta_insert_dt", POSITION))

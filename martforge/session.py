@@ -59,10 +59,17 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared folder and cut its lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage, freezes non-deterministic values, survives the
+    loss of executors, and lets later readers prune columns and see the
+    table's real size.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from martforge.operators.keys import assign_dense_keys, distinct_members, first_per_key
+from martforge.operators.keys import assign_dense_keys, distinct_members, first_per_key, number_subset
 from martforge.operators.lookups import lookup_key
 from martforge.operators.prefix import running_sum
 
@@ -23,9 +23,10 @@ def test_dense_keys_do_not_depend_on_input_partitioning(spark):
     assert a == b and sorted(a.values()) == list(range(1, 301))
 
 
-def test_presorted_keys_continue_from_start(spark):
-    base = assign_dense_keys(spark.range(0, 100).select((99 - F.col("id")).alias("v")), ["v"], "n")
-    sub = assign_dense_keys(base.where(F.col("v") % 3 == 0), ["n"], "m", start=10, presorted=True)
+def test_subset_keys_follow_parent_order(spark):
+    base = assign_dense_keys(spark.range(0, 100).select((99 - F.col("id")).alias("v")), ["v"], "n",
+                             num_partitions=6, keep_position="pos")
+    sub = number_subset(base.where(F.col("v") % 3 == 0).repartition(5), "pos", "m", start=10)
     got = sorted((r["v"], r["m"]) for r in sub.collect())
     assert got == [(v, 10 + i) for i, v in enumerate(range(0, 100, 3))]
 
