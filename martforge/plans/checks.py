@@ -123,3 +123,45 @@ def reconcile_counts(cleansed: DataFrame, fact: DataFrame) -> DataFrame:
         F.col("dropped_rows").cast("bigint").alias("dropped_rows"),
         F.col("rejected_rows").cast("bigint").alias("rejected_rows"),
         (F.col("staged_rows") == F.col("fact_rows") + F.col("dropped_rows") + F.col("rejected_rows")).alias("balanced"))
+
+
+def key_violations(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Keys that are NULL or repeated, for many tables in one aggregation.
+
+    ``tables`` maps a table name to (table, key columns).  Returns
+    table_name, key (as JSON text) and rows.
+    """
+    parts = []
+    for name, (df, keys) in tables.items():
+        has_null = None
+        for k in keys:
+            term = F.col(k).isNull()
+            has_null = term if has_null is None else has_null | term
+        parts.append(df.select(F.lit(name).alias("table_name"),
+                               F.to_json(F.struct(*[F.col(k) for k in keys])).alias("key"),
+                               has_null.alias("has_null")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counted = union.groupBy("table_name", "key").agg(F.count(F.lit(1)).alias("rows"),
+                                                      F.max("has_null").alias("has_null"))
+    return counted.where(F.col("has_null") | (F.col("rows") > 1)).select("table_name", "key", "rows")
+
+
+def orphan_references(references: Sequence[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """Non-NULL references without a parent, for many references in one join.
+
+    ``references`` holds (label, child table, column, parent table, key).
+    Returns label, key_value and rows.
+    """
+    children, parents = [], []
+    for label, child, column, parent, key in references:
+        children.append(child.where(F.col(column).isNotNull()).select(
+            F.lit(label).alias("label"), F.col(column).cast("string").alias("key_value")))
+        parents.append(parent.select(F.lit(label).alias("label"), F.col(key).cast("string").alias("key_value")))
+    child_union, parent_union = children[0], parents[0]
+    for c, p in zip(children[1:], parents[1:]):
+        child_union = child_union.unionByName(c)
+        parent_union = parent_union.unionByName(p)
+    values = child_union.groupBy("label", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.join(parent_union.distinct(), ["label", "key_value"], "left_anti")

@@ -41,29 +41,30 @@ def hierarchy_members(valid: DataFrame, levels: Sequence[tuple[str, str]], nulla
     """Members of every level with their path, first row and parent path.
 
     Returns level, level_no, path columns (source names; NULL below the
-    member's level), name, first_src.  A row yields members down to the
-    level before its first NULL name; with ``nullable_last`` the last level
-    accepts a NULL name once all levels above are present.
+    member's level), name, first_src, first_feed.  A row yields members down
+    to the level before its first NULL name; with ``nullable_last`` the last
+    level accepts a NULL name once all levels above are present.  Each
+    distinct path is expanded into its level prefixes and all levels are
+    aggregated in one shuffle.
     """
     cols = [src for _, src in levels]
     tuples = valid.groupBy(*cols).agg(F.min("src_no").alias("first_src"),
                                       F.min_by("feed", F.col("src_no")).alias("first_feed"))
-    parts = []
+    prefixes = []
     for i, (level, src) in enumerate(levels):
         prefix = cols[: i + 1]
         required = prefix if not (nullable_last and i == len(levels) - 1) else prefix[:-1]
-        cond = F.lit(True)
+        present = F.lit(True)
         for c in required:
-            cond = cond & F.col(c).isNotNull()
-        members = tuples.where(cond).groupBy(*prefix).agg(
-            F.min("first_src").alias("first_src"), F.min_by("first_feed", F.col("first_src")).alias("first_feed"))
-        filled = [F.col(c) if c in prefix else F.lit(None).cast("string").alias(c) for c in cols]
-        parts.append(members.select(F.lit(level).alias("level"), F.lit(i).alias("level_no"), *filled,
-                                    F.col(src).alias("name"), "first_src", "first_feed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            present = present & F.col(c).isNotNull()
+        filled = [F.col(c) if c in prefix else F.lit(None).cast("string") for c in cols]
+        member = F.struct(F.lit(level).alias("level"), F.lit(i).alias("level_no"),
+                          *[v.alias(c) for v, c in zip(filled, cols)], F.col(src).alias("name"))
+        prefixes.append(F.when(present, member))
+    expanded = tuples.select(F.explode(F.array_compact(F.array(*prefixes))).alias("m"), "first_src", "first_feed")
+    flat = expanded.select("m.*", "first_src", "first_feed")
+    return flat.groupBy("level", "level_no", *cols, "name").agg(
+        F.min("first_src").alias("first_src"), F.min_by("first_feed", F.col("first_src")).alias("first_feed"))
 
 
 def number_hierarchy(members: DataFrame, levels: Sequence[tuple[str, str]],
@@ -84,14 +85,18 @@ def number_hierarchy(members: DataFrame, levels: Sequence[tuple[str, str]],
             cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         members = members.join(known, cond, "left_anti")
     keyed = assign_dense_keys(members, ["level_no", "first_src"], "_g")
-    base = keyed.groupBy("level_no").agg(F.min("_g").alias("_base"))
-    keyed = keyed.join(F.broadcast(base), "level_no")
-    if existing is not None:
-        tops = existing.groupBy("level_no").agg(F.max("member_id").alias("_top"))
-        keyed = keyed.join(F.broadcast(tops), "level_no", "left")
-    else:
-        keyed = keyed.withColumn("_top", F.lit(0).cast("long"))
-    keyed = keyed.withColumn("member_id", F.col("_g") - F.col("_base") + 1 + F.coalesce("_top", F.lit(0)))
+    # Per-level bases and tops: one value per level, a table bounded by the
+    # number of levels.
+    counts = {r["level_no"]: r["n"] for r in keyed.groupBy("level_no").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tops = ({r["level_no"]: r["m"] for r in existing.groupBy("level_no").agg(F.max("member_id").alias("m")).collect()}
+            if existing is not None else {})
+    bases, running = [], 0
+    for i in range(len(levels)):
+        bases.append(running)
+        running += counts.get(i, 0)
+    shift = F.element_at(F.array(*[F.lit(tops.get(i, 0) - bases[i]).cast("long") for i in range(len(levels))]),
+                         (F.col("level_no") + 1).cast("int"))
+    keyed = keyed.withColumn("member_id", F.col("_g") + shift)
     keyed = keyed.select("level", "level_no", *cols, "name", "first_src", "first_feed", "member_id")
     if existing is not None:
         keyed = existing.select(*keyed.columns).unionByName(keyed)
@@ -403,6 +408,14 @@ class CoreLayer:
     orders: DataFrame
     items: DataFrame
 
+    def materialized(self) -> "CoreLayer":
+        """The same layer with every table stored, so later batches start from stored state."""
+        return CoreLayer(self.geo, self.products_h, checkpoint(self.store_addresses, "core-addresses"),
+                         checkpoint(self.stores, "core-stores"), checkpoint(self.cashiers, "core-cashiers"),
+                         self.products, History(checkpoint(self.history.active, "core-active"),
+                                                checkpoint(self.history.closed, "core-closed")),
+                         checkpoint(self.orders, "core-orders"), self.items)
+
     def tables(self, load_ts: str) -> dict[str, DataFrame]:
         ts = F.lit(load_ts).cast("timestamp_ntz")
         out = {}
@@ -453,7 +466,7 @@ def build_core(valid: DataFrame, load_ts: str) -> CoreLayer:
     orders = bind_orders(order_headers(valid), geo, day_map, history.all())
     items = order_items(valid, products)
     return CoreLayer(geo, products_h, added, stores, core_cashiers(valid, load_ts), products, history,
-                     orders, items)
+                     orders, items).materialized()
 
 
 def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
@@ -485,5 +498,5 @@ def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
     headers = order_headers(batch).join(layer.orders.select("order_id"), "order_id", "left_anti")
     orders = layer.orders.unionByName(bind_orders(headers, geo, day_map, history.all()))
     top_item = layer.items.agg(F.max("order_item_id").alias("m")).first()["m"] or 0
-    items = layer.items.unionByName(order_items(batch, products, start=top_item + 1))
-    return CoreLayer(geo, products_h, added, stores, cashiers, products, history, orders, items)
+    items = checkpoint(layer.items.unionByName(order_items(batch, products, start=top_item + 1)), "core-items")
+    return CoreLayer(geo, products_h, added, stores, cashiers, products, history, orders, items).materialized()

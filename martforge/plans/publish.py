@@ -44,10 +44,11 @@ def _first_problem(frames: dict[str, DataFrame]) -> str | None:
 def validate_mart(catalog: Catalog, build: str) -> None:
     """Raise PublishError if keys repeat, references dangle or rows are lost."""
     read = {name: catalog.read(name, build) for name in MART_TABLES + ["rejects", "dropped"]}
-    problems = {f"duplicate key in {name}": checks.check_primary_key(read[name], keys)
-                for name, keys in MART_KEYS.items()}
-    problems["orphan fact reference"] = checks.check_foreign_key(
-        read["fct_sales"], [(col, read[parent], key) for col, parent, key in FACT_REFERENCES])
+    problems = {
+        "duplicate or missing key": checks.key_violations({n: (read[n], k) for n, k in MART_KEYS.items()}),
+        "orphan fact reference": checks.orphan_references(
+            [(col, read["fct_sales"], col, read[parent], key) for col, parent, key in FACT_REFERENCES]),
+    }
     bad = _first_problem(problems)
     if bad:
         raise PublishError(f"build {build} refused: {bad}")
@@ -119,11 +120,12 @@ def history_overlaps(history: DataFrame) -> DataFrame:
 
 def validate_core(catalog: Catalog, build: str) -> None:
     read = {name: catalog.read(name, build) for name in CORE_TABLES}
-    problems = {f"duplicate key in {name}": checks.check_primary_key(read[name], keys)
-                for name, keys in CORE_KEYS.items()}
-    for child, col, parent, key in CORE_REFERENCES:
-        problems[f"orphan {child}.{col}"] = checks.check_foreign_key(read[child], [(col, read[parent], key)])
-    problems["overlapping customer versions"] = history_overlaps(read["ce_customers_scd"])
+    problems = {
+        "duplicate or missing key": checks.key_violations({n: (read[n], k) for n, k in CORE_KEYS.items()}),
+        "orphan reference": checks.orphan_references(
+            [(f"{child}.{col}", read[child], col, read[parent], key) for child, col, parent, key in CORE_REFERENCES]),
+        "overlapping customer versions": history_overlaps(read["ce_customers_scd"]),
+    }
     bad = _first_problem(problems)
     if bad:
         raise PublishError(f"build {build} refused: {bad}")

@@ -106,3 +106,14 @@ def test_partitioned_fact_prunes_years(spark, small, tmp_path):
     assert storage.scan_date_range(spark, path, 20240301, 20240301).count() == 0
     key = storage.scan_by_key(spark, path, "channel", "Offline")
     assert key.count() == m.fct_sales().where(F.col("channel") == "Offline").count()
+
+
+def test_combined_checks_find_injected_violations(spark):
+    parent = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k long")
+    child = spark.createDataFrame([(1,), (3,), (None,), (3,)], "r long")
+    keys = {(r["table_name"], r["key"], r["rows"]) for r in
+            checks.key_violations({"parent": (parent, ["k"]), "child": (child, ["r"])}).collect()}
+    assert ("parent", '{"k":2}', 2) in keys and ("parent", "{}", 1) in keys
+    assert ("child", '{"r":3}', 2) in keys and ("child", "{}", 1) in keys
+    orphans = [tuple(r) for r in checks.orphan_references([("child.r", child, "r", parent, "k")]).collect()]
+    assert orphans == [("child.r", "3", 2)]
