@@ -165,3 +165,16 @@ def orphan_references(references: Sequence[tuple[str, DataFrame, str, DataFrame,
         parent_union = parent_union.unionByName(p)
     values = child_union.groupBy("label", "key_value").agg(F.count(F.lit(1)).alias("rows"))
     return values.join(parent_union.distinct(), ["label", "key_value"], "left_anti")
+
+
+def reject_summary(cleansed: DataFrame) -> DataFrame:
+    """Rows set aside per feed and reason, and their share of the feed's staged rows.
+
+    A daily look at this table shows which source breaks which rule, and
+    whether a change at a source raised a reason's share.
+    """
+    per_feed = cleansed.groupBy("feed").agg(F.count(F.lit(1)).alias("_staged"))
+    per_reason = (cleansed.where(F.col("reject_reason").isNotNull())
+                  .groupBy("feed", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows")))
+    return (per_reason.join(per_feed, "feed")
+            .select("feed", "reason", "rows", (F.col("rows") / F.col("_staged")).alias("share")))

@@ -630,3 +630,8 @@ def refresh_core_incremental(spark: SparkSession, folder: str, ts1: str = "2025-
     layer = core.refresh_core(layer, dated.where(F.col("order_date") >= core.BATCH_SPLIT), ts2)
     publish.publish_core(layer, catalog, ts2)
     return publish.published_counts(catalog, CORE_TABLES)
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected staged rows per feed and reason, with their share of the feed's rows."""
+    return checks.reject_summary(staged_rows(spark, folder).cleansed())
