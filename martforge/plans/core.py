@@ -365,15 +365,21 @@ def order_headers(valid: DataFrame) -> DataFrame:
 
 
 def bind_orders(headers: DataFrame, geo: DataFrame, day_map: DataFrame, history: DataFrame) -> DataFrame:
-    """Orders with their address and the customer version in force."""
+    """Orders with their address and the customer version in force.
+
+    The version key is first attached to the day map (one row per customer
+    and day), and orders then join it on (customer_id, order_date).  A
+    customer whose details never change has one version but many days, so
+    no join key gathers all of that customer's orders.
+    """
     addresses = address_members(geo)
     cols = [src for _, src in GEO_LEVELS]
     with_addr = lookup_key(headers, addresses, cols, "address_id", null_safe=True)
-    with_start = with_addr.join(day_map.select("customer_id", F.col("day").alias("order_date"),
-                                               F.col("start_dt").alias("customer_start_dt")),
-                                ["customer_id", "order_date"], "left")
-    keys = history.select("customer_id", F.col("start_dt").alias("customer_start_dt"), "customer_surr_id")
-    bound = with_start.join(keys, ["customer_id", "customer_start_dt"], "left")
+    keys = history.select("customer_id", "start_dt", "customer_surr_id")
+    keyed_days = day_map.join(keys, ["customer_id", "start_dt"]).select(
+        "customer_id", F.col("day").alias("order_date"), F.col("start_dt").alias("customer_start_dt"),
+        "customer_surr_id")
+    bound = with_addr.join(keyed_days, ["customer_id", "order_date"], "left")
     return bound.select("order_id", "customer_id", "customer_start_dt",
                         F.col("customer_surr_id").cast("bigint").alias("customer_surr_id"), "order_date",
                         "ship_date", "channel", "store_id", "cashier_id", "device_type", "payment_method",
@@ -386,7 +392,12 @@ def order_items(valid: DataFrame, products: DataFrame, start: int = 1) -> DataFr
     dated = valid.where(F.col("order_date").isNotNull()).select(
         "src_no", "order_id", "product_id", "quantity", F.col("sales").alias("sales_amount"), "discount", "profit",
         "shipping_cost")
-    kept = dated.join(products.select("product_id"), "product_id", "left_semi")
+    # Keep lines whose product is stored.  Best sellers carry large shares of
+    # the lines, so the lookup splits hot products from the rest.
+    stored = (products.select("product_id", F.lit(True).alias("_stored"))
+              .join(dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows")), "product_id"))
+    kept = lookup_key(dated, stored, ["product_id"], "_stored", count_col="_rows").where(
+        F.col("_stored")).drop("_stored")
     numbered = assign_dense_keys(kept, ["src_no"], "order_item_id", start=start)
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "sales_amount", "discount",
                            "profit", "shipping_cost")

@@ -86,9 +86,14 @@ def profile(export: DataFrame, feed: str) -> DataFrame:
 
 
 def new_rows(export: DataFrame, staged: DataFrame) -> DataFrame:
-    """Export rows whose row_id is not staged yet; NULL row_ids always pass."""
+    """Export rows whose row_id is not staged yet; NULL row_ids always pass.
+
+    Rows without a row_id never match, so they bypass the join instead of
+    all hashing to one task.
+    """
     staged_ids = staged.where(F.col("row_id").isNotNull()).select("row_id").distinct()
-    return export.join(staged_ids, "row_id", "left_anti").select(*export.columns)
+    keyed = export.where(F.col("row_id").isNotNull()).join(staged_ids, "row_id", "left_anti")
+    return export.where(F.col("row_id").isNull()).unionByName(keyed.select(*export.columns))
 
 
 def changed_rows(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:

@@ -497,11 +497,15 @@ def sales_by_segment_as_of(spark: SparkSession, folder: str) -> DataFrame:
     items = core.order_items(valid, products)
     per_order = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"),
                                               F.sum("sales_amount").alias("sales_amount"))
-    seg = hist.select("customer_id", F.col("start_dt").alias("customer_start_dt"), "segment")
-    joined = per_order.join(orders.select("order_id", "order_date", "customer_id", "customer_start_dt"),
-                            "order_id").join(seg, ["customer_id", "customer_start_dt"])
-    return joined.groupBy(F.year("order_date").alias("year"), "segment").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("items").cast("bigint").alias("items"),
+    # Orders are reduced to one row per (year, version) before they meet the
+    # versions, so a version holding many orders is combined map-side.
+    per_version = (per_order.join(orders.select("order_id", "order_date", "customer_surr_id"), "order_id")
+                   .groupBy(F.year("order_date").alias("year"), "customer_surr_id")
+                   .agg(F.count(F.lit(1)).alias("orders"), F.sum("items").alias("items"),
+                        F.sum("sales_amount").alias("sales_amount")))
+    seg = hist.select("customer_surr_id", "segment")
+    return per_version.join(seg, "customer_surr_id").groupBy("year", "segment").agg(
+        F.sum("orders").cast("bigint").alias("orders"), F.sum("items").cast("bigint").alias("items"),
         F.sum("sales_amount").cast("decimal(22,2)").alias("sales_amount"))
 
 
