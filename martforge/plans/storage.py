@@ -80,21 +80,23 @@ def write_fact(fact: DataFrame, path: str, clustered: bool = True, files_per_yea
 
     Rows are range-partitioned on (year, channel, z-value of the three ids),
     so each output file covers a narrow slice of every lookup column, and
-    Bloom filters on the ids let readers skip row groups on equality.
+    Bloom filters on the ids let readers skip row groups on equality.  The
+    fact key ends every range key, so equal values never pile up in one
+    task, and each task writes about one file.
     """
     spark = fact.sparkSession
     df = with_sales_year(fact)
+    n = files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer_opts = {}
     if clustered:
-        n = files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = (df.withColumn("_z", z_value(*LOOKUP_COLUMNS))
-              .repartitionByRange(n, "sales_year", "channel", "_z")
+              .repartitionByRange(n, "sales_year", "channel", "_z", "sales_id")
               .sortWithinPartitions("sales_year", "channel", "_z")
               .drop("_z"))
         for c in LOOKUP_COLUMNS + ["channel"]:
             writer_opts[f"parquet.bloom.filter.enabled#{c}"] = "true"
     else:
-        df = df.repartition("sales_year")
+        df = df.repartitionByRange(n, "sales_year", "sales_id")
     df.write.mode("overwrite").options(**writer_opts).partitionBy("sales_year").parquet(path)
 
 
