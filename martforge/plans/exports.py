@@ -99,7 +99,7 @@ def new_rows(export: DataFrame, staged: DataFrame) -> DataFrame:
 def changed_rows(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
     """Export rows corrected after staging, with the columns that changed.
 
-    The reference version of a row_id is its first staged row in source
+    The baseline version of a row_id is its first staged row in source
     order: earliest load, then the feed columns in order.
     """
     cols = feed_columns(feed)

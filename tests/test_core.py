@@ -7,6 +7,7 @@ from martforge import queries as q
 from martforge.plans import core, publish
 
 
+# Customer rows below are made up for the test.
 def _valid_rows(spark, rows):
     """Valid rows in conformed shape: (src_no, customer_id, order_date, first, last, phone, segment, feed)."""
     schema = ("src_no long, customer_id string, order_date date, customer_first_name string, "

@@ -8,6 +8,7 @@ from martforge.sources.feed_files import scan_feed_lines
 from martforge.sources.tables import table_path
 
 
+# The delivered file below is made up for the test.
 def test_csv_reader_keeps_nulls_empties_and_line_breaks(spark, tmp_path):
     header = ";".join(ONLINE_COLUMNS)
     values = [f"v{i}" for i in range(len(ONLINE_COLUMNS))]

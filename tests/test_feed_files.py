@@ -5,6 +5,7 @@ ONLINE = "online_web_store_test.csv"
 OFFLINE = "offline_legacy_erp_test.csv"
 
 
+# Feed lines below are made up for the test.
 def _online_line(row_id, product_name='Chair', extra=None):
     fields = [f"{c}-{row_id}" for c in ONLINE_COLUMNS]
     fields[0] = row_id

@@ -8,6 +8,7 @@ from martforge.schemas import ONLINE_COLUMNS, staged_schema
 from martforge.sources.staging_store import StagingTable
 
 
+# Export and staged rows below are made up for the test.
 def _row(row_id, name="x"):
     values = {c: f"{c}" for c in ONLINE_COLUMNS}
     values["row_id"] = row_id
