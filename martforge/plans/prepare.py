@@ -51,9 +51,19 @@ def number_rows(stacked: DataFrame, cleansed: bool = False) -> DataFrame:
     With ``cleansed`` the typed values, flags and reject reason are computed
     once, after the sort, and stored in the same checkpoint.
     """
-    base = stacked.select("feed", *FEED_COLUMNS, "ta_insert_dt")
-    numbered = assign_dense_keys(base, source_order(), "src_no", then=cleanse if cleansed else None,
-                                 keep_position=POSITION)
+    # The computed parts of the order are stored as columns first, so the
+    # sort compares values instead of recomputing them for every comparison.
+    base = stacked.select("feed", *FEED_COLUMNS, "ta_insert_dt",
+                          F.when(F.col("feed") == "online", 0).otherwise(1).alias("_feed_ord"),
+                          padded_row_id(F.col("row_id")).alias("_row_key"))
+    order = [F.col("_feed_ord"), F.col("ta_insert_dt"), F.col("_row_key")]
+    order += [F.col(c) for c in FEED_COLUMNS if c != "row_id"]
+
+    def finish(sorted_rows: DataFrame) -> DataFrame:
+        trimmed = sorted_rows.drop("_feed_ord", "_row_key")
+        return cleanse(trimmed) if cleansed else trimmed
+
+    numbered = assign_dense_keys(base, order, "src_no", then=finish, keep_position=POSITION)
     return numbered.select("src_no", *[c for c in numbered.columns if c != "src_no"])
 
 
