@@ -16,14 +16,15 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 #: Encodings, and pairs of tokens, that a task remembers at most.
-REMEMBERED_TEXTS = 200_000
-REMEMBERED_PAIRS = 300_000
+REMEMBERED_TEXTS = 500_000
+REMEMBERED_PAIRS = 600_000
 _NEVER = 1 << 60
 
 
@@ -50,6 +51,11 @@ class MergeList:
             symbols = token.removesuffix(word_end) or token
             self.sizes_of.setdefault(symbols[-3:] + token[len(symbols):], set()).add(len(symbols))
         self.sizes: dict[str, list[int]] = {}
+        self.sizes_from: dict[str, set[int]] = {}
+        for token in self.tokens:
+            symbols = token.removesuffix(word_end) or token
+            self.sizes_from.setdefault(symbols[:3], set()).add(len(symbols))
+        self.openings: dict[str, list[int]] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, int]]] = {}
         self.known: dict[tuple[str, str], bool] = {}
 
@@ -89,8 +95,44 @@ class MergeList:
         self.sizes[ending + mark] = sorted(found, reverse=True)
         return self.sizes[ending + mark]
 
-    def encode(self, word: str) -> Iterator[str]:
+    def _openings(self, start: str) -> list[int]:
+        """Sizes of the tokens that up to three symbols can begin, the largest first."""
+        found = set().union(*(self.sizes_from.get(start[:k], ()) for k in range(1, len(start) + 1)))
+        self.openings[start] = sorted(found, reverse=True)
+        return self.openings[start]
+
+    def in_view(self, word: str) -> list[str]:
+        """The tokens of a word no longer than the lookahead.
+
+        Nothing of it is stable before its end, so it is read at once: the
+        longest token that stays apart from the one before it comes first, and
+        a place from which the end can't be reached is given up for good.
+        """
+        out, at, limit, given_up = [], 0, _NEVER, set()
+        end, tokens, known, openings = len(word), self.tokens, self.known.get, self.openings.get
+        while at < end:
+            start = word[at:at + 3]
+            for size in openings(start) or self._openings(start):
+                to = at + size
+                if size >= limit or to > end or to in given_up:
+                    continue
+                token = word[at:to] if to < end else word[at:] + self.word_end
+                if token in tokens and (not out or known((out[-1][0], token)) or self.apart(out[-1][0], token)):
+                    out.append((token, at))
+                    at, limit = to, _NEVER
+                    break
+            else:
+                if not out:
+                    raise ValueError(f"no tokens for {word!r}")
+                given_up.add(at)
+                limit, at = at - out[-1][1], out.pop()[1]
+        return [token for token, _ in out]
+
+    def encode(self, word: str) -> Iterable[str]:
         """The tokens of one word, each as soon as it is stable."""
+        return self.in_view(word) if len(word) <= self.lookahead else self.streamed(word)
+
+    def streamed(self, word: str) -> Iterator[str]:
         last: list[tuple[str, int]] = [("", 0)]
         emitted, tokens, known, sizes = 0, self.tokens, self.known, self.sizes.get
         for end in range(1, len(word) + 1):
@@ -150,11 +192,13 @@ class Tokenizer:
         self.words = regex.compile(next(p["pattern"]["Regex"] for p in parts if p["type"] == "Split"))
         self.joined = described["decoder"] is None
         self.symbols = byte_symbols()
+        self.number_of = {i: str(i) for i in self.text_of}
         self.bytes_of = {c: b for b, c in enumerate(self.symbols)}
         # Where no word holds a space, what stands between spaces is encoded, and remembered, by itself.
         self.spaced = not any(" " in w for w in self.words.findall("a b 1 ! 's  c  \n . "))
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
+        self.known_words: dict[str, tuple[int, ...]] = {}
 
     def normalized(self, text: str) -> str:
         for kind, pattern, content in self.steps:
@@ -170,12 +214,24 @@ class Tokenizer:
         return text
 
     def _encoded(self, text: str) -> tuple[int, ...]:
-        """The ids of a text without special tokens; short ones are remembered."""
+        """The ids of a text without special tokens; those of short texts and of their words are remembered."""
         if (ids := self.older.get(text)) is None:
-            ids = tuple(
-                self.merges.ids[token] for word in self.words.findall(self.normalized(text)) for token in
-                self.merges.encode(word if word.isascii() and word.isprintable() else
-                                   "".join(self.symbols[b] for b in word.encode())))
+            found = self.words.findall(self.normalized(text))
+            if found == [text]:
+                return self._remember(text, self.known_words.get(text) or self._word(text))
+            ids = tuple(chain.from_iterable(self.known_words.get(w) or self._word(w) for w in found))
+        return self._remember(text, ids)
+
+    def _word(self, word: str) -> tuple[int, ...]:
+        symbols = word if word.isascii() and word.isprintable() else "".join(self.symbols[b] for b in word.encode())
+        ids = tuple(map(self.merges.ids.__getitem__, self.merges.encode(symbols)))
+        if len(word) < 100:
+            if len(self.known_words) >= REMEMBERED_TEXTS:
+                self.known_words.clear()
+            self.known_words[word] = ids
+        return ids
+
+    def _remember(self, text: str, ids: tuple[int, ...]) -> tuple[int, ...]:
         if len(text) < 100:
             if len(self.known) >= REMEMBERED_TEXTS:
                 self.older, self.known = self.known, {}
@@ -235,7 +291,8 @@ def encode_and_decode(docs: DataFrame, description: str, with_tokens: bool = Fal
                 for text in part["text"]:
                     ids = tokenizer.encode(text.as_py() or "")
                     decoded = "".join(tokenizer.decode(ids))
-                    rows.append((len(ids), sha(" ".join(map(str, ids))), sha(decoded), *((ids, decoded) if with_tokens else ())))
+                    numbers = " ".join(map(tokenizer.number_of.__getitem__, ids))
+                    rows.append((len(ids), sha(numbers), sha(decoded), *((ids, decoded) if with_tokens else ())))
                 kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], *[pa.array(c, k) for c, k in zip(zip(*rows), kinds)]],
