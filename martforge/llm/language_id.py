@@ -34,9 +34,12 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, size: int =
     piece = F.lower(F.substring("text", 1, share))
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", piece.alias("piece")).where(
         F.col("piece").rlike(r"\p{L}")).withColumn("turn", F.xxhash64("piece"))
-    chosen = rows.distinct().withColumn("place", F.expr("row_number() OVER (PARTITION BY lang ORDER BY turn, piece)"))
+    # First in 64 parts, so that no task gets all texts of a common language.
+    for part in ("lang, pmod(turn, 64)", "lang"):
+        place = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY turn, piece)")
+        rows = (rows.distinct() if "turn" in part else rows).withColumn("place", place).where(F.col("place") <= texts)
     found: dict[str, list[str]] = {}
-    for row in chosen.where(F.col("place") <= texts).orderBy("lang", "place").select("lang", "piece").collect():
+    for row in rows.orderBy("lang", "place").select("lang", "piece").collect():
         found.setdefault(row.lang, []).append(row.piece)
     return {lang: " ".join(pieces).encode()[-size:] for lang, pieces in found.items()}
 

@@ -223,7 +223,8 @@ class Tokenizer:
         return self._remember(text, ids)
 
     def _word(self, word: str) -> tuple[int, ...]:
-        symbols = word if word.isascii() and word.isprintable() else "".join(self.symbols[b] for b in word.encode())
+        plain = word.isascii() and word.isprintable() and " " not in word
+        symbols = word if plain else "".join(self.symbols[b] for b in word.encode())
         ids = tuple(map(self.merges.ids.__getitem__, self.merges.encode(symbols)))
         if len(word) < 100:
             if len(self.known_words) >= REMEMBERED_TEXTS:
