@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # day.month.year with one or two digits of day and month and four of year.
-DATE_TEXT = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DATE_TEXT = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 
 # A number: optional sign, digits with at most one point (at least one
 # digit), then an optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Exact decimal used to parse before rounding to the declared scale.
 _WIDE = T.DecimalType(38, 18)
+# Digits beyond the wide type's scale.  They are cut, not rounded, so that a
+# value is rounded once; any that isn't 0 makes the number fractional.
+_LONG_FRACTION = r"(\.[0-9]{18})[0-9]+"
+_LATE_FRACTION = r"\.[0-9]{18}[0-9]*[1-9]"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,9 +48,13 @@ def is_number(text: Column) -> Column:
     return text.rlike(NUMBER_TEXT)
 
 
+def _exact(number_text: Column) -> Column:
+    return F.regexp_replace(number_text, _LONG_FRACTION, "$1").try_cast(_WIDE)
+
+
 def _rounded(number_text: Column) -> Column:
     """The number rounded half away from zero to 2 decimals (NULL if huge)."""
-    return F.round(number_text.try_cast(_WIDE), 2)
+    return F.round(_exact(number_text), 2)
 
 
 def _fits(value: Column, dtype: T.DecimalType) -> Column:
@@ -107,8 +115,8 @@ def parse_quantity(text: str | Column) -> tuple[Column, Column]:
     """
     t = _col(text)
     number = F.coalesce(is_number(t), F.lit(False))
-    exact = t.try_cast(_WIDE)
-    whole = exact.isNotNull() & (exact == F.floor(exact))
+    exact = _exact(t)
+    whole = exact.isNotNull() & (exact == F.floor(exact)) & ~t.rlike(_LATE_FRACTION)
     in_range = whole & (exact >= F.lit(-(2 ** 31))) & (exact <= F.lit(2 ** 31 - 1))
     value = F.when(number & in_range, exact.cast("int"))
     bad = number & ~in_range
