@@ -8,7 +8,9 @@ therefore runs in one pass with two joins:
 1. Members holding more than a share of all rows are few by construction
    (at most ``1 / hot_share``); they are broadcast and resolve their rows.
 2. The remaining join carries an extra key ``_salt``: 0 for cold rows and on
-   every member, a row hash for rows already resolved.  Resolved rows are
+   every member, a row hash for rows already resolved.  The members' 0 is
+   computed from their key, because the optimizer would turn a constant into a
+   filter and leave the join on the natural key alone.  Resolved rows are
    spread over all tasks by that hash and match nothing, so no task receives
    a hot key's rows.
 
@@ -74,7 +76,7 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: Sequence[str], key: str,
     tagged = tagged.withColumn(
         "_salt", F.when(F.col("_hot_key").isNull(), F.lit(0).cast("long"))
         .otherwise(F.when(spread == 0, F.lit(1).cast("long")).otherwise(spread)))
-    cold = dim.withColumn("_m__salt", F.lit(0).cast("long"))
+    cold = dim.withColumn("_m__salt", F.pmod(F.xxhash64(key), F.lit(1)))
     cond = _equal(tagged, cold, [(c, "_m_" + c) for c in on], null_safe) & (tagged["_salt"] == cold["_m__salt"])
     joined = tagged.join(cold, cond, "left")
     return (joined.withColumn(key, F.coalesce(F.col("_hot_key"), F.col(key)))

@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from martforge.schemas import FACT_COLUMNS, PARTITION_HI, PARTITION_LO
+from martforge.schemas import FACT_COLUMNS
 from martforge.session import join_path, new_run_id
 
 LOOKUP_COLUMNS = ["customer_surr_id", "product_surr_id", "geography_id"]
-_Z_BITS = 21  # bits per id interleaved into one 63-bit z-value
+_Z_BITS = 21  # bits of each id in one 63-bit z-value; two values hold ids up to 2**42
 
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -45,7 +45,9 @@ def append_by_name(df: DataFrame, target: str) -> None:
     spark = df.sparkSession
     try:
         schema = spark.read.parquet(target).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         df.write.mode("append").parquet(target)
         return
     cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
@@ -59,8 +61,13 @@ def with_sales_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("sales_year", (F.col("date_id") / 10000).cast("int"))
 
 
-def z_value(*cols: str) -> Column:
-    """Interleave the low bits of several non-negative ids into one long.
+def _missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
+def z_value(*cols: str, lowest: int = 0) -> Column:
+    """Interleave the bits of several non-negative ids, from bit ``lowest``, into one long.
 
     Sorting by it keeps rows close in every id at once, so each file's
     min/max statistics are tight for all of them.
@@ -70,7 +77,7 @@ def z_value(*cols: str) -> Column:
     z = F.lit(0).cast("long")
     for i in range(bits):
         for j, c in enumerate(cols):
-            bit = F.shiftright(F.coalesce(F.col(c), F.lit(0)).cast("long"), i).bitwiseAND(1)
+            bit = F.shiftright(F.coalesce(F.col(c), F.lit(0)).cast("long"), lowest + i).bitwiseAND(1)
             z = z.bitwiseOR(F.shiftleft(bit, i * k + j))
     return z
 
@@ -89,15 +96,21 @@ def write_fact(fact: DataFrame, path: str, clustered: bool = True, files_per_yea
     n = files_per_year or int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer_opts = {}
     if clustered:
-        df = (df.withColumn("_z", z_value(*LOOKUP_COLUMNS))
-              .repartitionByRange(n, "sales_year", "channel", "_z", "sales_id")
-              .sortWithinPartitions("sales_year", "channel", "_z")
-              .drop("_z"))
+        order = ["sales_year", "channel", "_z_high", "_z_low"]
+        df = (df.withColumns({"_z_high": z_value(*LOOKUP_COLUMNS, lowest=_Z_BITS), "_z_low": z_value(*LOOKUP_COLUMNS)})
+              .repartitionByRange(n, *order, "sales_id").sortWithinPartitions(*order).drop("_z_high", "_z_low"))
         for c in LOOKUP_COLUMNS + ["channel"]:
             writer_opts[f"parquet.bloom.filter.enabled#{c}"] = "true"
     else:
         df = df.repartitionByRange(n, "sales_year", "sales_id")
     df.write.mode("overwrite").options(**writer_opts).partitionBy("sales_year").parquet(path)
+    try:
+        read_fact(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # Without facts there is no partition; an empty file gives readers the columns.
+        spark.createDataFrame([], df.schema).coalesce(1).write.mode("append").parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -150,7 +163,9 @@ class Catalog:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(join_path(self.root, "_commits"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return None
 
     def current_build(self) -> str | None:
@@ -169,6 +184,11 @@ class Catalog:
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name, build_id))
 
+    def pinned(self) -> Callable[[str], DataFrame]:
+        """A reader of the tables of the build that is current now, whatever is published later."""
+        build = self.current_build()
+        return lambda name: self.read(name, build)
+
     def publish(self, writers: Mapping[str, Callable[[str], None]],
                 validate: Callable[[str], None] | None = None, build_id: str | None = None) -> str:
         """Write every table, validate the build, then commit it in one entry.
@@ -186,7 +206,3 @@ class Catalog:
         entry = entry.withColumn("committed_at", F.current_timestamp())
         entry.write.mode("overwrite").parquet(join_path(self.root, "_commits", f"build_id={build}"))
         return build
-
-
-def year_bounds() -> tuple[int, int]:
-    return PARTITION_LO, PARTITION_HI

@@ -39,7 +39,6 @@ FEED_COLUMNS = ONLINE_COLUMNS + [
 
 FEED_NAMES = ("online", "offline")
 FEED_CHANNEL = {"online": "Online", "offline": "Offline"}
-FEED_ORDINAL = {"online": 0, "offline": 1}
 
 
 def feed_columns(feed: str) -> list[str]:
@@ -83,18 +82,6 @@ MONEY_TYPES = {
     "shipping_cost": T.DecimalType(10, 2),
 }
 DISCOUNT_TYPE = T.DecimalType(5, 2)
-TOTAL_COST_TYPE = T.DecimalType(12, 2)
-
-# Typed shape every builder reads (conformed rows).
-CONFORMED_TYPES = {
-    "order_date": T.DateType(),
-    "ship_date": T.DateType(),
-    "sales": MONEY_TYPES["sales"],
-    "quantity": T.IntegerType(),
-    "discount": DISCOUNT_TYPE,
-    "profit": MONEY_TYPES["profit"],
-    "shipping_cost": MONEY_TYPES["shipping_cost"],
-}
 
 FACT_COLUMNS = [
     "sales_id", "order_id", "date_id", "customer_surr_id", "product_surr_id", "geography_id",
