@@ -41,7 +41,7 @@ def _first_problem(frames: dict[str, DataFrame]) -> str | None:
     return list(frames)[found[0]] if found else None
 
 
-def validate_mart(catalog: Catalog, build: str) -> None:
+def validate_mart(catalog: Catalog, build: str, staged_rows: int) -> None:
     """Raise PublishError if keys repeat, references dangle or rows are lost."""
     read = {name: catalog.read(name, build) for name in MART_TABLES + ["rejects", "dropped"]}
     problems = {
@@ -52,6 +52,9 @@ def validate_mart(catalog: Catalog, build: str) -> None:
     bad = _first_problem(problems)
     if bad:
         raise PublishError(f"build {build} refused: {bad}")
+    found = sum(read[name].count() for name in ("fct_sales", "dropped", "rejects"))
+    if found != staged_rows:
+        raise PublishError(f"build {build} refused: {staged_rows} staged rows, {found} accounted for")
 
 
 def build_mart(mart: Mart, catalog: Catalog, strict: bool = False) -> str:
@@ -64,16 +67,18 @@ def build_mart(mart: Mart, catalog: Catalog, strict: bool = False) -> str:
     if strict and rejects.limit(1).count() > 0:
         raise PublishError("rejected rows found in strict mode")
     from martforge.plans.checks import drop_unresolved
+    staged_rows = mart.staged.cleansed().count()
     writers = {name: _writer(df) for name, df in tables.items() if name != "fct_sales"}
     writers["fct_sales"] = lambda path: write_fact(tables["fct_sales"], path, clustered=True)
     writers["rejects"] = _writer(rejects)
     writers["dropped"] = _writer(drop_unresolved(mart.staged.cleansed()))
-    return catalog.publish(writers, validate=lambda build: validate_mart(catalog, build))
+    return catalog.publish(writers, validate=lambda build: validate_mart(catalog, build, staged_rows))
 
 
 def published_counts(catalog: Catalog, names: list[str]) -> DataFrame:
     spark = catalog.spark
-    parts = [catalog.read(name).select(F.lit(name).alias("table_name")).groupBy("table_name").count()
+    read = catalog.pinned()
+    parts = [read(name).select(F.lit(name).alias("table_name")).groupBy("table_name").count()
              for name in names]
     grid = spark.createDataFrame([(n,) for n in names], "table_name string")
     out = parts[0]

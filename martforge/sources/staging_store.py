@@ -40,7 +40,9 @@ class StagingTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(join_path(self.root, "_loads"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def loads(self, refresh: bool = False) -> list[dict]:
