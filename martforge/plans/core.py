@@ -364,6 +364,14 @@ def order_headers(valid: DataFrame) -> DataFrame:
     return first_per_key(dated, ["order_id"], "src_no", ORDER_VALUES)
 
 
+def versions_in_force(days: DataFrame, history: DataFrame) -> DataFrame:
+    """``start_dt`` of the version that holds on each customer's ``day``, early or late in the history."""
+    versions = history.select("customer_id", "start_dt", "end_dt")
+    holds = (F.col("start_dt") <= F.col("day")) & (F.col("end_dt").isNull() | (F.col("day") < F.col("end_dt")))
+    return days.select("customer_id", "day").distinct().join(versions, "customer_id").where(holds).select(
+        "customer_id", "day", "start_dt")
+
+
 def bind_orders(headers: DataFrame, geo: DataFrame, day_map: DataFrame, history: DataFrame) -> DataFrame:
     """Orders with their address and the customer version in force.
 
@@ -494,8 +502,11 @@ def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
     products_h = product_hierarchy(batch, existing=layer.products_h)
     stores_all, added_all = core_stores(batch, places)
     new_stores = stores_all.join(layer.stores.select("store_id"), "store_id", "left_anti")
-    stores = layer.stores.unionByName(new_stores)
-    used = new_stores.select(F.col("address_id").alias("member_id"))
+    # A known store without address is bound once its city appears.
+    found = stores_all.select("store_id", F.col("address_id").alias("_found"))
+    known = layer.stores.join(found, "store_id", "left").withColumn("address_id", F.coalesce("address_id", "_found"))
+    stores = known.select(*layer.stores.columns).unionByName(new_stores)
+    used = stores.select(F.col("address_id").alias("member_id"))
     added = layer.store_addresses.unionByName(added_all.join(used, "member_id", "left_semi").select(
         *layer.store_addresses.columns))
     new_cashiers = core_cashiers(batch, load_ts).join(layer.cashiers.select("cashier_id"), "cashier_id", "left_anti")
@@ -505,9 +516,10 @@ def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
                                          load_ts))
     days = customer_days(batch)
     numbers = customer_numbers(days)
-    history, day_map = apply_days(layer.history, days, numbers, max_key(layer.history) + 1)
+    history, _ = apply_days(layer.history, days, numbers, max_key(layer.history) + 1)
+    day_map = versions_in_force(days, history.all())
     headers = order_headers(batch).join(layer.orders.select("order_id"), "order_id", "left_anti")
-    orders = layer.orders.unionByName(bind_orders(headers, geo, day_map, history.all()))
+    orders = layer.orders.unionByName(bind_orders(headers, places, day_map, history.all()))
     top_item = layer.items.agg(F.max("order_item_id").alias("m")).first()["m"] or 0
     items = checkpoint(layer.items.unionByName(order_items(batch, products, start=top_item + 1)), "core-items")
     return CoreLayer(geo, products_h, added, stores, cashiers, products, history, orders, items).materialized()
