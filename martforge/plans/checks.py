@@ -178,3 +178,19 @@ def reject_summary(cleansed: DataFrame) -> DataFrame:
                   .groupBy("feed", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rows")))
     return (per_reason.join(per_feed, "feed")
             .select("feed", "reason", "rows", (F.col("rows") / F.col("_staged")).alias("share")))
+
+
+def reject_trend(cleansed: DataFrame) -> DataFrame:
+    """Rejected rows per feed, load and reason, with 0 where a known reason doesn't occur.
+
+    The first load in which a reason's share rises is when the source started
+    to break that rule.
+    """
+    counted = cleansed.groupBy("feed", "ta_insert_dt", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    loads = counted.groupBy("feed", "ta_insert_dt").agg(F.sum("rows").alias("load_rows"))
+    found = counted.where(F.col("reason").isNotNull())
+    grid = loads.join(found.select("feed", "reason").distinct(), "feed")
+    return grid.join(found, ["feed", "ta_insert_dt", "reason"], "left").select(
+        "feed", "ta_insert_dt", "reason", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rejects"), "load_rows",
+        (F.coalesce("rows", F.lit(0)) / F.col("load_rows")).alias("rejected_share"))

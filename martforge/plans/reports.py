@@ -112,3 +112,40 @@ def approx_sales_quantiles_by_category(fact: DataFrame, products: DataFrame, acc
     q = F.percentile_approx("sales_amount", [0.5, 0.9], accuracy)
     return with_cat.groupBy("category_name").agg(F.count("sales_amount").alias("facts"), q.alias("q")).select(
         "category_name", "facts", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90"))
+
+
+def sales_by_geography_levels(fact: DataFrame, dim_geography: DataFrame, levels: list[str]) -> DataFrame:
+    """Sales at every level of the geography, from the first of ``levels`` down.
+
+    A level's row has NULL for the names below it; ``level`` tells that from a
+    name that is missing.  Facts are reduced to one row per order and place
+    before they are copied to the levels.
+    """
+    per_order = fact.groupBy("geography_id", "order_id").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("sales_amount").alias("sales_amount"), F.sum("profit").alias("profit"))
+    placed = per_order.join(dim_geography, "geography_id")
+    depth = F.explode(F.sequence(F.lit(1), F.lit(len(levels)))).alias("depth")
+    rows = placed.select("*", depth).select(
+        F.element_at(F.array(*map(F.lit, levels)), F.col("depth")).alias("level"),
+        *[F.when(F.col("depth") > k, F.col(name)).alias(name) for k, name in enumerate(levels)],
+        "order_id", "fact_rows", "sales_amount", "profit")
+    orders = rows.groupBy("level", *levels, "order_id").agg(
+        *[F.sum(c).alias(c) for c in ("fact_rows", "sales_amount", "profit")])
+    return orders.groupBy("level", *levels).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("fact_rows").alias("fact_rows"),
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("sales_amount", "profit")])
+
+
+def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
+    """Activity and sales by the month of a customer's first purchase and the months since."""
+    month = F.trunc(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), "month")
+    active = fact.groupBy("customer_surr_id", month.alias("month")).agg(F.sum("sales_amount").alias("sales_amount"))
+    first = Window.partitionBy("customer_surr_id")
+    # A customer has at most one row a month here, so the window stays small.
+    cohorts = active.withColumn("cohort", F.min("month").over(first)).groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("sales_amount").cast("decimal(22,2)").alias("sales_amount"))
+    sizes = cohorts.where("months_since = 0").select("cohort", F.col("active_customers").alias("cohort_customers"))
+    return cohorts.join(sizes, "cohort").select(
+        "cohort", "months_since", "active_customers", "cohort_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "sales_amount")

@@ -478,9 +478,7 @@ def core_orders(spark: SparkSession, folder: str) -> DataFrame:
 def core_order_items(spark: SparkSession, folder: str) -> DataFrame:
     from martforge.plans import core
     valid = staged_rows(spark, folder).valid()
-    subs = core.subcategory_members(core.product_hierarchy(valid))
-    products = core.merge_products(None, core.product_batch(valid.where(F.col("order_date").isNotNull()), subs),
-                                   DEFAULT_LOAD_TS)
+    products = core_products(spark, folder)
     return core.order_items(valid, products)
 
 
@@ -491,9 +489,7 @@ def sales_by_segment_as_of(spark: SparkSession, folder: str) -> DataFrame:
     history, day_map = core.build_history(valid)
     hist = history.all()
     orders = core.bind_orders(core.order_headers(valid), core.geo_hierarchy(valid), day_map, hist)
-    subs = core.subcategory_members(core.product_hierarchy(valid))
-    products = core.merge_products(None, core.product_batch(valid.where(F.col("order_date").isNotNull()), subs),
-                                   DEFAULT_LOAD_TS)
+    products = core_products(spark, folder)
     items = core.order_items(valid, products)
     per_order = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("items"),
                                               F.sum("sales_amount").alias("sales_amount"))
@@ -639,3 +635,20 @@ def refresh_core_incremental(spark: SparkSession, folder: str, ts1: str = "2025-
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected staged rows per feed and reason, with their share of the feed's rows."""
     return checks.reject_summary(staged_rows(spark, folder).cleansed())
+
+
+def reject_trend_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per staging load and reason, to see when a source started to break a rule."""
+    return checks.reject_trend(staged_rows(spark, folder).cleansed())
+
+
+def sales_by_geography_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales at every level from market down to postal code, for drill-down reports."""
+    from martforge.plans.mart import GEO_DIM
+    m = mart(spark, folder)
+    return reports.sales_by_geography_levels(m.fct_sales(), m.dim_geography(), GEO_DIM)
+
+
+def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers come back, by month of first purchase and months since."""
+    return reports.customer_retention_by_cohort(mart(spark, folder).fct_sales())
