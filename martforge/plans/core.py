@@ -146,17 +146,25 @@ def subcategory_members(products: DataFrame) -> DataFrame:
 
 # -- stores and cashiers -----------------------------------------------------------
 
-def core_stores(valid: DataFrame, geo: DataFrame) -> tuple[DataFrame, DataFrame]:
+STORE_PLACE = ["store_city", "store_state", "store_country"]
+
+
+def core_stores(valid: DataFrame, geo: DataFrame, unbound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Stores bound to their city and that city's NULL-postal address.
 
     Returns (stores, added addresses).  A city matches when its name, its
     state's name and its country's name equal the store's; with no match or
     several, city and address are NULL.  Missing NULL-postal addresses are
-    added after the existing address members.
+    added after the existing address members.  ``unbound`` holds stores of
+    earlier batches that had no match yet; they are tried again.
     """
     rows = valid.where((F.col("feed") == "offline") & F.col("store_id").isNotNull())
     stores = first_per_key(rows, ["store_id"], "src_no",
-                           ["store_type", "store_phone", "store_city", "store_state", "store_country"])
+                           ["store_type", "store_phone", *STORE_PLACE])
+    if unbound is not None:
+        columns = ["store_id", "store_type", "store_phone", *STORE_PLACE]
+        stores = unbound.select(*columns).unionByName(
+            stores.select(*columns).join(unbound.select("store_id"), "store_id", "left_anti"))
     cities = (geo.where(F.col("level") == "city")
               .select(F.col("geo_city").alias("store_city"), F.col("geo_state").alias("store_state"),
                       F.col("geo_country").alias("store_country"), *[F.col(c) for c in ("geo_market", "geo_region")],
@@ -180,7 +188,7 @@ def core_stores(valid: DataFrame, geo: DataFrame) -> tuple[DataFrame, DataFrame]
         added.select("city_id", "address_id"))
     out = bound.join(addr_by_city, "city_id", "left").select(
         "store_id", "store_type", "store_phone", F.col("city_id").cast("bigint").alias("city_id"),
-        F.col("address_id").cast("bigint").alias("address_id"), F.lit("offline").alias("source_system"))
+        F.col("address_id").cast("bigint").alias("address_id"), F.lit("offline").alias("source_system"), *STORE_PLACE)
     added_members = added.select(
         F.lit("address").alias("level"), F.lit(len(GEO_LEVELS) - 1).alias("level_no"),
         "geo_market", "geo_region", "geo_country", "geo_state", "geo_city",
@@ -500,7 +508,7 @@ def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
     places = geo_hierarchy(batch, existing=layer.geo.unionByName(layer.store_addresses.select(*layer.geo.columns)))
     geo = places.where(F.col("first_src").isNotNull())
     products_h = product_hierarchy(batch, existing=layer.products_h)
-    stores_all, added_all = core_stores(batch, places)
+    stores_all, added_all = core_stores(batch, places, layer.stores.where(F.col("address_id").isNull()))
     new_stores = stores_all.join(layer.stores.select("store_id"), "store_id", "left_anti")
     # A known store without address is bound once its city appears.
     found = stores_all.select("store_id", F.col("address_id").alias("_found"))

@@ -394,7 +394,7 @@ def core_stores(spark: SparkSession, folder: str) -> DataFrame:
     from martforge.plans import core
     valid = staged_rows(spark, folder).valid()
     stores, _ = core.core_stores(valid, core.geo_hierarchy(valid))
-    return stores
+    return stores.drop(*core.STORE_PLACE)
 
 
 def core_cashiers(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
