@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from martforge.llm.common import row_blocks, text_bytes
 from martforge.llm.components import connected_components
 from martforge.llm.fingerprints import Fingerprints, mixed
+from martforge.operators.lookups import lookup_key
 from martforge.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -209,9 +210,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, per_block: int = 500) ->
     groups = connected_components(links)
     labelled = sketched.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left")
     labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")).drop("node"), "labelled")
-    least = labelled.groupBy("component").agg(F.min("doc_id").alias("least"))
+    least = labelled.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     own = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least"))
-    return labelled.join(least, "component", "left").select(
+    return lookup_key(labelled, least, ["component"], "least", "rows", total_rows=labelled.count()).select(
         "doc_id", "n_shingles", own.alias("component_id"),
         F.coalesce(F.col("doc_id") == own, own.isNull()).alias("kept"), "text_key")
 

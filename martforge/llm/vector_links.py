@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.components import connected_components
+from martforge.operators.lookups import lookup_key
 from martforge.session import checkpoint
 
 #: Leading directions that form the grid, vectors in a block, and vectors that the directions are fitted on.
@@ -190,8 +191,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         "node", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component")), "totals")
     members = checkpoint(rows.select("vec_id", "node").join(totals, "node", "left"), "members")
-    least_ids = members.where("node IS NOT NULL").groupBy("component").agg(F.min("vec_id").alias("least"))
+    least_ids = members.where("node IS NOT NULL").groupBy("component").agg(
+        F.min("vec_id").alias("least"), F.count("*").alias("rows"))
     own = F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("least"))
-    return members.join(least_ids, "component", "left").select(
+    return lookup_key(members, least_ids, ["component"], "least", "rows", total_rows=members.count()).select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull()))

@@ -46,7 +46,7 @@ def made_up_texts():
 def test_equals_brute_force(spark, per_block):
     rows = list(enumerate(made_up_texts()))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    found = {r.doc_id: tuple(r)[1:] for r in near_duplicates(docs, per_block=per_block).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, per_block=per_block).collect()}
     assert found == brute_force(rows)
 
 
@@ -63,7 +63,7 @@ def test_sketches_estimate_the_overlap():
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d e f", 1), (5, "a b c d e f", 2), (5, "a b c d e f", 2), (5, "z", None),
                                   (None, "alone here", 3)], "doc_id long, text string, component int")
-    rows = sorted(near_duplicates(docs).collect(), key=str)
+    rows = sorted(near_duplicates(docs).drop("text_key").collect(), key=str)
     assert [tuple(r) for r in rows] == sorted(
         [(None, 2, 5, False), (5, 2, 5, True), (5, 2, 5, True), (5, 1, 5, True), (None, 1, None, True)], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
