@@ -46,7 +46,9 @@ def load_records(records: DataFrame, bad: DataFrame, tables: dict[str, StagingTa
             batch = new_records(records, table.read(), feed)
             table.write_load(batch, load_ts, load_id, keep=["file_name", "record_no"])
             bad_path = join_path(table.root, "quarantine", f"load={load_id}")
-            bad.where(file_feed(F.col("file_name")) == feed).write.mode("overwrite").parquet(bad_path)
+            # Records of files with unknown names are kept with the first feed's.
+            owner = F.coalesce(file_feed(F.col("file_name")), F.lit(next(iter(tables))))
+            bad.where(owner == feed).write.mode("overwrite").parquet(bad_path)
             table.commit_load(load_id, {"quarantine": bad_path})
         written = table.spark.read.parquet(table.data_path(load_id))
         manifests.append(written.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id"))

@@ -48,8 +48,20 @@ def stage_feed(export: DataFrame, table: StagingTable, load_ts: str,
 
 def stage_feeds(exports: dict[str, DataFrame], tables: dict[str, StagingTable], load_ts: str,
                 interrupt: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
-    """Load several feeds with one load time."""
-    return {feed: stage_feed(exports[feed], tables[feed], load_ts, interrupt) for feed in exports}
+    """Load several feeds with one load time.
+
+    All feeds are written before the first is committed, so a load stopped
+    while writing shows in none of them.
+    """
+    load_id = load_id_for(load_ts)
+    missing = [feed for feed in exports if not tables[feed].is_committed(load_id)]
+    for feed in missing:
+        tables[feed].write_load(new_batch(exports[feed], tables[feed].read(), feed), load_ts, load_id)
+        if interrupt:
+            interrupt(f"{feed}:written")
+    for feed in missing:
+        tables[feed].commit_load(load_id)
+    return {feed: tables[feed].read_load(load_id) for feed in exports}
 
 
 def resume(exports: dict[str, DataFrame], tables: dict[str, StagingTable], load_ts: str,

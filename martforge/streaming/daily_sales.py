@@ -53,6 +53,8 @@ def start(spark: SparkSession, landing_dir: str, work_root: str, available_now:
         records.write.mode("append").parquet(records_dir)
         bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_dir)
 
+    # The second query can only start on a folder that exists.
+    spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(records_dir)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     parse = (line_stream(spark, landing_dir).writeStream
              .foreachBatch(parse_batch)
