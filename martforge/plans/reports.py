@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
 from martforge.operators.lookups import lookup_key
+from martforge.session import checkpoint
 
 
 def star_summary(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -136,6 +137,49 @@ def sales_by_geography_levels(fact: DataFrame, dim_geography: DataFrame, levels:
         *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("sales_amount", "profit")])
 
 
+def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance.
+
+    ``products`` carries a row count per member, for the lookup of best sellers.
+    """
+    lines = fact.select("order_id", "product_surr_id").distinct()
+    named = lookup_key(lines, products, ["product_surr_id"], "product_id", count_col="rows")
+    baskets = checkpoint(named.select("order_id", "product_id"), "baskets")
+    total = baskets.select("order_id").distinct().count()
+    side = lambda name: baskets.select("order_id", F.col("product_id").alias(name))
+    pairs = side("product_a").join(side("product_b"), "order_id").where("product_a < product_b")
+    pairs = checkpoint(pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets_both")), "pairs")
+    sizes = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    found, rows = pairs, pairs.count()
+    for end in "ab":
+        name = f"product_{end}"
+        members = pairs.groupBy(name).agg(F.count(F.lit(1)).alias("partners")).join(
+            sizes.select(F.col("product_id").alias(name), F.col("baskets").alias(f"baskets_{end}")), name)
+        found = lookup_key(found, members, [name], f"baskets_{end}", "partners", total_rows=rows)
+    lift = F.col("baskets_both") * F.lit(total).cast("double") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return found.select("product_a", "product_b", "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def reconcile_export_to_mart(exported: DataFrame, fact: DataFrame) -> DataFrame:
+    """Lines, sales and cost per feed and month: what the exports say against what the mart holds.
+
+    ``exported`` holds the exports' distinct rows, cleansed.  A difference shows
+    corrections that were missed, lines removed at the source or rows not loaded.
+    """
+    def monthly(rows: DataFrame, month, lines: str, prefix: str, sales: str, cost) -> DataFrame:
+        return rows.groupBy("feed", month.alias("month")).agg(
+            F.count(F.lit(1)).alias(lines), F.sum(sales).cast("decimal(22,2)").alias(f"{prefix}_sales"),
+            F.sum(cost).cast("decimal(22,2)").alias(f"{prefix}_cost"))
+
+    good = exported.where(F.col("reject_reason").isNull() & F.col("v_order_date").isNotNull())
+    ours = monthly(good, F.trunc("v_order_date", "month"), "export_lines", "export", "v_sales",
+                   C.total_cost("v_sales", "v_profit", "v_shipping_cost"))
+    held = monthly(fact.withColumn("feed", F.lower("channel")), C.month_start("date_id"), "fact_rows", "fact",
+                   "sales_amount", F.col("total_cost"))
+    return ours.join(held, ["feed", "month"], "full").fillna(0, ["export_lines", "fact_rows"]).select(
+        "feed", "month", "export_lines", "fact_rows", "export_sales", "fact_sales", "export_cost", "fact_cost")
+
+
 def customer_retention_by_cohort(fact: DataFrame) -> DataFrame:
     """Activity and sales by the month of a customer's first purchase and the months since."""
     month = F.trunc(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), "month")

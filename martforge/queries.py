@@ -143,7 +143,8 @@ def apply_defaults(spark: SparkSession, folder: str, load_ts: str = "2026-11-09
 # -- quality ----------------------------------------------------------------
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_rows(spark, folder).rejects()
+    """Writes the rows that the warehouse can't store, with their reason, to a table of rejects."""
+    return checkpoint_frame(staged_rows(spark, folder).rejects(), "rejects")
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,15 +405,15 @@ def core_cashiers(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_
 
 def core_products(spark: SparkSession, folder: str, ts1: str = "2025-01-01 00:00:00",
                   ts2: str = DEFAULT_LOAD_TS) -> DataFrame:
-    """Products merged from two batches split at order date 2025-01-01."""
+    """The products table, updated from two batches split at order date 2025-01-01."""
     from martforge.plans import core
     valid = staged_rows(spark, folder).valid()
     subs = core.subcategory_members(core.product_hierarchy(valid))
     dated = valid.where(F.col("order_date").isNotNull())
     first = core.merge_products(None, core.product_batch(dated.where(F.col("order_date") < core.BATCH_SPLIT), subs),
                                 ts1)
-    return core.merge_products(first, core.product_batch(dated.where(F.col("order_date") >= core.BATCH_SPLIT),
-                                                         subs), ts2)
+    later = core.product_batch(dated.where(F.col("order_date") >= core.BATCH_SPLIT), subs)
+    return checkpoint_frame(core.merge_products(checkpoint_frame(first, "products"), later, ts2), "products")
 
 
 def core_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,9 +434,9 @@ def core_customers_scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merged.all()
 
 
-def checkpoint_frame(df: DataFrame) -> DataFrame:
+def checkpoint_frame(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     from martforge.session import checkpoint
-    return checkpoint(df)
+    return checkpoint(df, purpose)
 
 
 def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,12 +570,20 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records parsed from the raw delta files; malformed ones are left out."""
-    from martforge.sources.feed_files import scan_feed_lines
-    records, _ = scan_feed_lines(_lines(spark, folder))
+    """Feed records parsed from the raw delta files; malformed ones go to a quarantine table."""
+    from martforge.plans.file_loads import parsed_once
+    records, bad = parsed_once(_lines(spark, folder))
+    checkpoint_frame(bad, "quarantine")
     return records
 
 
+def quarantine_file_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists what a delivery folder holds that can't be loaded, in a quarantine table."""
+    from martforge.sources.feed_files import unloadable_records
+    lines = spark.read.parquet(table_path(folder, "delivery_lines"))
+    return checkpoint_frame(unloadable_records(lines), "file_quarantine")
+
+
 def stage_feed_files(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Load the delta files into both staging tables and list the appended records."""
     from martforge.plans.file_loads import load_files
@@ -652,3 +661,16 @@ def sales_by_geography_levels(spark: SparkSession, folder: str) -> DataFrame:
 def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers come back, by month of first purchase and months since."""
     return reports.customer_retention_by_cohort(mart(spark, folder).fct_sales())
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than by chance."""
+    m = mart(spark, folder)
+    return reports.products_bought_together(m.fct_sales(), m.products)
+
+
+def reconcile_export_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """What the source exports say was sold against what the mart holds, by feed and month."""
+    from martforge.plans.prepare import cleanse
+    exported = distinct_rows(spark, folder).withColumn("ta_insert_dt", F.lit(None).cast("timestamp_ntz"))
+    return reports.reconcile_export_to_mart(cleanse(exported), mart(spark, folder).fct_sales())

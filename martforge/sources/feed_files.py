@@ -95,6 +95,38 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", "text")
 
 
+def unloadable_records(lines: DataFrame) -> DataFrame:
+    """Where a delivery folder's files hold what can't be loaded, and why.
+
+    Every quote opens or closes quoting, wherever it stands.  A record whose
+    quotes stay open until its file ends is an ``unclosed_quote``, one with too
+    many or too few fields a ``field_count``; a file of unknown name is one
+    ``unknown_file`` without ``record_no``.  Separators and quotes are counted per
+    line and summed, so a record that runs to the end of its file costs no
+    more memory than a short one.
+    """
+    ln = lines.dropDuplicates(["file_name", "line_no"]).withColumn("_feed", file_feed(F.col("file_name")))
+    unknown = ln.where(F.col("_feed").isNull()).groupBy("file_name").agg(
+        F.lit(None).cast("bigint").alias("record_no"), F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"), F.lit("unknown_file").alias("reason"))
+    count = lambda text, mark: F.length(text) - F.length(F.replace(text, F.lit(mark), F.lit("")))
+    known = ln.where(F.col("_feed").isNotNull()).withColumn("_quotes", count(F.col("line"), '"'))
+    known = running_sum(known, "file_name", "line_no", "_quotes", "_before", inclusive=False)
+    quoted = F.col("_before") % 2 == 1
+    # A line that starts inside quotes gets its opening quote back, then all quoted parts go.
+    bare = F.regexp_replace(F.concat(F.when(quoted, '"').otherwise(""), F.col("line")), r'"[^"]*+(?:"|\z)', "")
+    known = known.select("file_name", "line_no", "_feed", "_quotes", count(bare, ";").alias("_separators"),
+                         (~quoted & (F.col("line_no") > 1)).cast("int").alias("_start"))
+    known = running_sum(known, "file_name", "line_no", "_start", "record_no", inclusive=True)
+    records = known.where("record_no > 0").groupBy("file_name", "_feed", F.col("record_no").cast("bigint").alias("record_no")).agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"),
+        F.sum("_quotes").alias("_quotes"), (F.sum("_separators") + 1).alias("_fields"))
+    expected = F.when(F.col("_feed") == "online", len(ONLINE_COLUMNS)).otherwise(len(OFFLINE_COLUMNS))
+    reason = F.when(F.col("_quotes") % 2 == 1, "unclosed_quote").when(F.col("_fields") != expected, "field_count")
+    return records.withColumn("reason", reason).where("reason IS NOT NULL").select(
+        "file_name", "record_no", "first_line", "last_line", "reason").unionByName(unknown)
+
+
 def scan_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records, malformed) from the lines of delta files."""
     parsed = split_fields(assemble_records(lines))
