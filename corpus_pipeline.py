@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.common import in_training, read_table
-from martforge.llm.exact_substrings import remove_repeated_passages
+from martforge.llm.exact_substrings import remove_repeated_words
 from martforge.llm.language_id import identify_language, learn_languages
 from martforge.llm.mixing import mixed_documents
 from martforge.llm.near_duplicates import without_near_duplicates
@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts out passages that occur elsewhere, and counts the characters that are left."""
-    cut = remove_repeated_passages(docs, with_text=True)
+    """Cuts out passages of more than 50 words that occur elsewhere, and counts the characters that are left."""
+    cut = remove_repeated_words(docs, 51)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

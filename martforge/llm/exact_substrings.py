@@ -20,6 +20,9 @@ array built in two passes, first sparse, then dense where it has to be:
 
 Ties are broken by position, so that copies by the million of one passage
 spread over many buckets.
+
+Passages can be measured in words instead.  A text is then the row of its
+words' codes, and all of the above holds with words in the place of bytes.
 """
 
 from __future__ import annotations
@@ -36,7 +39,13 @@ from martforge.llm.common import row_blocks, text_bytes
 from martforge.llm.fingerprints import Fingerprints, mixed
 from martforge.session import checkpoint
 
-SEED_BYTES = 16
+#: Length of the hashed runs that choose anchors.
+SEED_BYTES, SEED_WORDS = 16, 4
+#: Words for each suffix start to choose from, and a word's usual bytes with its gap.
+WORD_REACH, WORD_BYTES = 24, 6
+_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: First two bytes of the characters of scripts without spaces: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF))
 _SUFFIX = "doc_id long, text_key long, low int, high int, lead long, shared long, whole long"
 
 
@@ -57,13 +66,41 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[owner], owner
 
 
+def word_places(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of some texts starts and ends.
+
+    Words stand between spaces, tabs and line ends.  In scripts without
+    spaces, one starts at each character with an even code, which is about
+    every second one and the same in all copies of a passage.
+    """
+    gap = _GAP[raw]
+    cut = gap.copy()
+    cut[1:] |= gap[:-1]
+    cut[bounds[:-1][bounds[:-1] < len(raw)]] = True
+    if len(raw) > 2 and raw.max() >= 0xE0:
+        pair = (raw[:-2].astype(np.uint16) << 8) | raw[1:-1]
+        unspaced = np.any([(pair >= low) & (pair <= high) for low, high in _UNSPACED], axis=0)
+        cut[:-2] |= unspaced & (raw[2:] % 2 == 0)
+    cuts = np.append(np.flatnonzero(cut), len(raw))
+    words = np.flatnonzero(~gap[cuts[:-1]])
+    return cuts[words], cuts[words + 1]
+
+
+def _units(raw: np.ndarray, bounds: np.ndarray, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Some texts as bytes or as codes of their words, with each text's bounds."""
+    if not by_words:
+        return raw, bounds
+    start, end = word_places(raw, bounds)
+    return Fingerprints(raw).of(start, end - start), np.searchsorted(start, bounds)
+
+
 def _anchored(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, ...] | None:
     """Row, first and last window start, and the three digits of each anchor's suffix."""
     starts, owner = _ranges(bounds[:-1], bounds[1:] - length)
     if not len(starts):
         return None
     prints = Fingerprints(raw)
-    grams = prints.runs(SEED_BYTES)
+    grams = prints.runs(SEED_BYTES if raw.dtype == np.uint8 else SEED_WORDS)
     grams &= np.uint64(0xFFFFFFFF00000000)
     grams |= np.arange(len(grams), dtype=np.uint64)
     named = (_smallest(grams, reach)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -81,13 +118,13 @@ def _batch(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
         {k: pa.array(v.astype(whole.get(k, v.dtype))) if isinstance(v, np.ndarray) else v for k, v in columns.items()})
 
 
-def _anchor_suffixes(length: int, reach: int):
+def _anchor_suffixes(length: int, reach: int, by_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             for first, last in row_blocks(bounds):
                 at = bounds[first:last + 1]
-                if found := _anchored(raw[at[0]:at[-1]], at - at[0], length, reach):
+                if found := _anchored(*_units(raw[at[0]:at[-1]], at - at[0], by_words), length, reach):
                     row, low, high, lead, shared, whole = found
                     rows = pa.array(row + first)
                     yield _batch({"doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows),
@@ -95,13 +132,14 @@ def _anchor_suffixes(length: int, reach: int):
     return run
 
 
-def _edge_suffixes(length: int):
+def _edge_suffixes(length: int, by_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
             for row in range(batch.num_rows):
                 spans = np.array([(s["low"], s["high"]) for s in batch["spans"][row].as_py()], np.int64)
-                prints = Fingerprints(raw[bounds[row]:bounds[row + 1]])
+                own = raw[bounds[row]:bounds[row + 1]]
+                prints = Fingerprints(_units(own, np.array([0, len(own)]), by_words)[0])
                 starts, _ = _ranges(spans[:, 0], spans[:, 1])
                 whole = prints.of(starts, length).view(np.int64)
                 rows = pa.array(np.full(len(starts), row))
@@ -177,7 +215,7 @@ def repeated_suffixes(suffixes: DataFrame, buckets: int) -> DataFrame:
     return found.where("near").drop("near")
 
 
-def _cut(length: int, columns: list[str] | None):
+def _cut(length: int, by_words: bool, columns: list[str] | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, bounds = text_bytes(batch["text"])
@@ -188,9 +226,12 @@ def _cut(length: int, columns: list[str] | None):
                 n_spans = 0
                 kept = own
                 if spans:
+                    # A word goes with the gap behind it.
+                    starts = word_places(own, np.array([0, len(own)]))[0] if by_words else np.arange(len(own))
+                    starts = np.append(starts, len(own))
                     steps = np.zeros(len(own) + 1, np.int64)
-                    np.add.at(steps, [s["low"] for s in spans], 1)
-                    np.add.at(steps, [s["high"] + length for s in spans], -1)
+                    np.add.at(steps, starts[[s["low"] for s in spans]], 1)
+                    np.add.at(steps, starts[[s["high"] + length for s in spans]], -1)
                     gone = np.cumsum(steps[:-1]) > 0
                     n_spans = int(np.count_nonzero(np.diff(gone, prepend=False) & gone))
                     kept = own[~gone]
@@ -210,10 +251,23 @@ def _cut(length: int, columns: list[str] | None):
     return run
 
 
+def remove_repeated_words(docs: DataFrame, length: int = 51, per_bucket: int = 400_000) -> DataFrame:
+    """Cuts repeated passages of ``length`` words or more out of each document, whatever gaps stand between the words.
+
+    Returns the input columns with the shortened text.  Rows are treated as
+    :func:`remove_repeated_passages` does; ``length`` is 27 at least.
+    """
+    if length < WORD_REACH + SEED_WORDS - 1:
+        raise ValueError(f"passages need {WORD_REACH + SEED_WORDS - 1} words at least: {length}")
+    return remove_repeated_passages(docs, length, WORD_REACH, per_bucket, with_text=True, by_words=True)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 400, reach: int = 128, per_bucket: int = 400_000,
-                             with_text: bool = False) -> DataFrame:
+                             with_text: bool = False, by_words: bool = False) -> DataFrame:
     """Cuts repeated passages of ``length`` bytes or more out of each document.
 
+    With ``by_words``, ``length`` and ``reach`` count words.
+
     Returns per input row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (removed runs) and ``kept_sha256`` of the remaining bytes; or, with
     ``with_text``, all input columns with the shortened text, where bytes of a
@@ -227,22 +281,22 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, reach: int = 12
     """
     text_key = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key")
     narrow = docs.select("doc_id", text_key, "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    near = repeated_suffixes(narrow.mapInArrow(_anchor_suffixes(length, reach), _SUFFIX),
+    size = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (WORD_BYTES if by_words else 1)
+    near = repeated_suffixes(narrow.mapInArrow(_anchor_suffixes(length, reach, by_words), _SUFFIX),
                              1 + 2 * size // (reach * per_bucket))
     keys = ["doc_id", "text_key"]
     spans = F.collect_list(F.struct("low", "high")).alias("spans")
     edges = near.where("open")
     starts = edges.agg(F.sum(F.col("high") - F.col("low") + 1)).first()[0] or 0
-    dense = _with_spans(narrow, edges.groupBy(*keys).agg(spans), "inner").mapInArrow(_edge_suffixes(length), _SUFFIX)
+    dense = _with_spans(narrow, edges.groupBy(*keys).agg(spans), "inner").mapInArrow(_edge_suffixes(length, by_words), _SUFFIX)
     cuts = near.where("full").unionByName(repeated_suffixes(dense, 1 + starts // per_bucket))
     cuts = cuts.groupBy(*keys).agg(spans)
     if not with_text:
         return _with_spans(narrow, cuts, "left").mapInArrow(
-            _cut(length, None), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+            _cut(length, by_words, None), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     others = F.struct(*[F.lit(None).alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("others")
     return _with_spans(docs.select("doc_id", text_key, "text", others), cuts, "left").mapInArrow(
-        _cut(length, docs.columns), docs.schema)
+        _cut(length, by_words, docs.columns), docs.schema)
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fingerprints of byte ranges, computed for whole blocks of text at once."""
+"""Fingerprints of ranges of bytes or words, computed for whole blocks of text at once."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ _SIGN = np.uint64(1 << 63)
 
 
 class Fingerprints:
-    """Fingerprints of any byte range of a text from one running sum."""
+    """Fingerprints of any range of a text from one running sum.
+
+    The text is given as its bytes, or as 64-bit codes of its words.
+    """
 
     _codes = np.random.default_rng(20240229).integers(0, 1 << 64, 256, np.uint64)
     _powers = _inverses = np.ones(1, np.uint64)
@@ -24,18 +27,21 @@ class Fingerprints:
                 setattr(Fingerprints, name, np.multiply.accumulate(row))
         self.raw = raw
         self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self._codes[raw] * self._powers[:n], out=self.sums[1:])
+        codes = self._codes[raw] if raw.dtype == np.uint8 else raw
+        np.cumsum(codes * self._powers[:n], out=self.sums[1:])
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         return mixed((self.sums[start + size] - self.sums[start]) * self._inverses[start])
 
     def runs(self, size: int) -> np.ndarray:
-        """Fingerprints of all runs of ``size`` bytes."""
+        """Fingerprints of all runs of ``size`` bytes or words."""
         count = len(self.raw) - size + 1
         return mixed((self.sums[size:] - self.sums[:count]) * self._inverses[:count])
 
     def lead(self, start: np.ndarray) -> np.ndarray:
-        """The first 8 bytes as a number that sorts like them."""
+        """The first 8 bytes as a number that sorts like them, or the first word's code."""
+        if self.raw.dtype != np.uint8:
+            return self.raw[start].view(np.int64)
         out = np.zeros(len(start), np.uint64)
         for k in range(8):
             out = (out << np.uint64(8)) | self.raw[start + k]

@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm.exact_substrings import remove_repeated_passages
+import corpus_pipeline
+from martforge.llm.exact_substrings import remove_repeated_passages, remove_repeated_words
 
 LENGTH = 60
 
@@ -62,3 +64,40 @@ def test_odd_rows(spark):
     assert sorted(map(str, rows.collect())) == sorted(map(str, docs.withColumn(
         "text", F.when(F.length("text") > 800, "").otherwise(F.col("text"))).collect()))
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def without_repeated_words(texts, length):
+    rows = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
+    places = {}
+    for d, row in enumerate(rows):
+        for s in range(len(row) - length + 1):
+            places.setdefault(tuple(row[s:s + length]), []).append((d, s))
+    gone = {(d, s + k) for found in places.values() if len(found) > 1 for d, s in found for k in range(length)}
+    return [[w for k, w in enumerate(row) if (d, k) not in gone] for d, row in enumerate(rows)]
+
+
+@pytest.mark.parametrize("per_bucket", [20, 100_000])
+def test_words_equal_brute_force(spark, per_bucket):
+    rng = random.Random(11)
+    line = lambda n: "".join(rng.choice(["a", "bé", "c", "dd", "e"]) + rng.choice([" ", " ", "\n", "  "]) for _ in range(n))
+    passage, base = line(90), line(500)
+    texts = [None, "", " \n", "one", passage, line(40) + passage + line(9), " ".join(passage.split()[20:]) + " " + line(30),
+             " ".join(passage.split()[:30]) + " z " + line(20), " ".join(passage.split()[:29]) + " z " + line(20), "x " * 70, "y " * 29]
+    texts += [base[:at] + line(3) + base[at + 5:] for at in (100, 400, 401, 900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = remove_repeated_words(docs, 30, per_bucket).orderBy("doc_id").collect()
+    assert [(r.text or "").split() for r in rows] == without_repeated_words(texts, 30)
+    assert rows[0].text is None
+
+
+def test_pipeline_cuts_passages_of_more_than_50_words(spark):
+    word = iter(range(100, 999))
+    line = lambda n: " ".join(f"w{next(word)}" for _ in range(n))
+    long, short, chinese = line(51), line(50), "".join(chr(0x4E00 + 7 * k) for k in range(140))
+    assert len(long) < 400
+    texts = [f"{line(9)} {long}\n{line(9)}", f"{long} {line(5)}", f"{short} {line(60)}", f"{line(60)} {short}", f"好{chinese}", f"{chinese} end"]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    found = {r.doc_id: r for r in corpus_pipeline.passages_once(spark, docs, "").collect()}
+    assert [found[k].text for k in range(4)] == [texts[0].replace(long + "\n", ""), texts[1].replace(long + " ", ""), *texts[2:4]]
+    assert len(found[4].text) < 5 and len(found[5].text) < 8
+    assert all(r.n_chars == len(r.text) for r in found.values())
