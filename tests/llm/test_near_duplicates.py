@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from martforge.llm.near_duplicates import may_reach, near_duplicates, registers
 
 
@@ -67,3 +68,13 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in rows] == sorted(
         [(None, 2, 5, False), (5, 2, 5, True), (5, 2, 5, True), (5, 1, 5, True), (None, 1, None, True)], key=str)
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pipeline_drops_documents_with_80_percent_in_common(spark):
+    line = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    # 100 common shingles of 122 (82%), and of 128 (78%).
+    texts = [line("a", 104) + " " + line("b", 11), line("a", 104) + " " + line("c", 11),
+             line("d", 104) + " " + line("e", 14), line("d", 104) + " " + line("f", 14)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
