@@ -1,9 +1,10 @@
 """Quality rules whose thresholds keep false rejections within a stated risk.
 
-Rules are ratios of counts that are high in junk.  For each length class and
-rule the lowest cutoff is chosen for which labelled good documents prove, by
-an exact binomial bound, that it rejects few of them.  The error chance of all
-proofs together is limited by dividing it among them.
+Rules are ratios of counts that are high in junk.  For each length class their
+cutoffs are tightened one at a time in a fixed order, as long as labelled good
+documents prove, by an exact binomial bound, that all rules together reject few
+of them.  As the first step without a proof ends this, no step costs another
+one certainty: the error chance is divided among the length classes only.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import functions as F
 from martforge.llm.common import WORD_GAP, words
 from martforge.session import checkpoint
 
-#: Rules as SQL, with the cutoffs that may be chosen.
+#: Rules as SQL, with the cutoffs that may be chosen.  Good texts can have refrains and tables, so repeats come last.
 RULES = {
     "symbols": ("n_symbols / n_words", (0.02, 0.05, 0.1, 0.2, 0.4, 0.8, 1.6)),
-    "repeats": ("n_repeat_words / n_words", (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)),
-    "lines": ("n_dup_lines / n_words", (0.002, 0.005, 0.01, 0.02, 0.05, 0.1)),
     "long_words": ("word_chars / n_words", (8, 10, 12, 15, 20, 30)),
+    "lines": ("n_dup_lines / n_words", (0.002, 0.005, 0.01, 0.02, 0.05, 0.1)),
+    "repeats": ("n_repeat_words / n_words", (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4)),
 }
 #: Upper ends of the length classes, in words; the last has none.
 CLASSES = (150, 600)
@@ -67,24 +68,38 @@ def _length_class() -> Column:
     return sum((F.col("n_words") >= end).cast("int") for end in CLASSES)
 
 
+def tightening() -> list[dict[str, float]]:
+    """Cutoffs by rule, step by step: the loosest of every rule, then the stricter ones rule by rule."""
+    loosest = [(name, cutoffs[-1]) for name, (_, cutoffs) in RULES.items()]
+    stricter = [(name, cutoff) for name, (_, cutoffs) in RULES.items() for cutoff in cutoffs[-2::-1]]
+    steps = [{}]
+    for name, cutoff in loosest + stricter:
+        steps.append(steps[-1] | {name: cutoff})
+    return steps[1:]
+
+
+def _rejected(cutoffs: dict[str, float]) -> Column:
+    return F.expr(" OR ".join(f"{RULES[name][0]} > {cutoff}" for name, cutoff in cutoffs.items()))
+
+
 def choose_cutoffs(good: DataFrame, risk: float = FALSE_REJECTIONS, error: float = ERROR_CHANCE) -> dict[tuple[int, str], float]:
-    """The lowest proven cutoff by length class and rule, from measured good documents.
+    """The strictest proven cutoffs by length class and rule, from measured good documents.
 
-    A class without enough labelled documents for a proof has no cutoff, so the
-    rule rejects nothing there.
+    A class without enough labelled documents for a proof (408, if none of them
+    is rejected) has no cutoffs, so nothing is rejected there.
     """
-    tests = (len(CLASSES) + 1) * sum(len(cutoffs) for _, cutoffs in RULES.values())
-    rejected = [F.count_if(F.expr(rule) > cutoff).alias(f"{name}_{k}")
-                for name, (rule, cutoffs) in RULES.items() for k, cutoff in enumerate(cutoffs)]
+    steps = tightening()
+    rejected = [F.count_if(_rejected(cutoffs)).alias(f"step_{k}") for k, cutoffs in enumerate(steps)]
     chosen = {}
     for row in good.where("n_words > 0").groupBy(_length_class().alias("class")).agg(F.count("*").alias("n"), *rejected).collect():
-        for name, (_, cutoffs) in RULES.items():
-            for k, cutoff in enumerate(cutoffs):
-                # More than n * risk rejections can't prove anything; sparing the sum keeps this fast.
-                few = row[f"{name}_{k}"] <= row["n"] * risk / len(RULES)
-                if few and chance_of_at_most(row[f"{name}_{k}"], row["n"], risk / len(RULES)) <= error / tests:
-                    chosen[row["class"], name] = cutoff
-                    break
+        proven = {}
+        for k, cutoffs in enumerate(steps):
+            # More than n * risk rejections can't prove anything; sparing the sum keeps this fast.
+            few = row[f"step_{k}"] <= row["n"] * risk
+            if not few or chance_of_at_most(row[f"step_{k}"], row["n"], risk) > error / (len(CLASSES) + 1):
+                break
+            proven = cutoffs
+        chosen |= {(row["class"], name): cutoff for name, cutoff in proven.items()}
     return chosen
 
 

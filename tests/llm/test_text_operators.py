@@ -178,6 +178,18 @@ def test_quality_counts_and_cutoffs(spark):
     assert judge_quality(docs.limit(0), rows).count() == 0
 
 
+def test_quality_rules_are_proven_together(spark):
+    count = lambda n, each, rest: F.when(F.col("id") % 125 == rest, n).otherwise(0).alias(each)
+    good = lambda n, symbols: spark.range(n).select(
+        F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), count(symbols, "n_symbols", 0),
+        F.lit(0).alias("n_dup_lines"), count(3, "n_repeat_words", 1))
+    assert choose_cutoffs(good(407, 0)) == {}
+    assert choose_cutoffs(good(408, 0))[0, "symbols"] == 0.02
+    # Either rule would reject 0.8% at its strictest cutoff, both together 1.6%.
+    both = choose_cutoffs(good(20000, 10))
+    assert (both[0, "symbols"], both[0, "repeats"]) == (0.02, 0.05)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(12)
     text = lambda bad: " ".join(rng.sample(babble(rng, ["the", "ing", "er", "on"], 60).split() + ["scoundrel"] * bad, 60))
