@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
 from martforge.llm.language_id import identify_language, learn_languages
-from martforge.llm.license_notices import scan_licenses
+from martforge.llm.license_notices import all_notices, scan_licenses
 from martforge.llm.mixing import mix_sources, mixed_documents
 from martforge.llm.quality_rules import chance_of_at_most, choose_cutoffs, judge_quality, measure
 from martforge.llm.sharding import contiguous_cuts, shard_documents
@@ -218,6 +218,18 @@ def test_license_notices(spark):
         scan_licenses(docs, {"short": "too short"})
 
 
+def test_full_licenses_and_usual_wordings(spark):
+    full = {name: text for name, text in all_notices() if len(text) > 400}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"} <= set(full)
+    texts = [(f"Copyright Some One\n{text}\nthe program follows", [name]) for name, text in sorted(full.items())]
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License"
+    texts += [("It is licensed under the MIT License.", ["MIT"]), (gnu.format("", 2), ["GPL-2.0"]), (gnu.format("", 3), ["GPL-3.0"]),
+              (gnu.format("Lesser ", 3), ["LGPL-3.0"]), ("Licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+              ("Permission is hereby granted to enter, free of charge", [])]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {k: names for k, (_, names) in enumerate(texts)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 8))
