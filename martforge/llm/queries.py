@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.centroids import cluster_vectors
 from martforge.llm.common import in_training, read_table
 from martforge.llm.exact_substrings import remove_repeated_passages
 from martforge.llm.language_id import identify_language, learn_languages
 from martforge.llm.license_notices import scan_licenses
+from martforge.llm.line_dedup import remove_repeated_lines
 from martforge.llm.mixing import mix_sources
 from martforge.llm.near_duplicates import near_duplicates
 from martforge.llm.quality_rules import judge_quality
 from martforge.llm.sharding import shard_documents
+from martforge.llm.source_divergence import source_divergence
 from martforge.llm.tokens import encode_and_decode
 from martforge.llm.toxicity import learn_toxicity, score_toxicity
 from martforge.llm.vector_links import link_vectors
@@ -81,3 +84,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     weights = learn_toxicity(docs, read_table(spark, folder, "labels").where(in_training("doc_id")))
     return score_toxicity(docs, weights).select(
         "doc_id", (~in_training("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps when lines that 10 documents or more share are dropped."""
+    kept = remove_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("document.doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("document.text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the embeddings, exact and the same in each run."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language differ most, and by which terms."""
+    return source_divergence(read_table(spark, folder, "documents"))
