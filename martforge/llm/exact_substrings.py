@@ -240,10 +240,9 @@ def _cut(length: int, by_words: bool, columns: list[str] | None):
                 out["n_removed"].append(len(own) - len(kept))
                 out["n_spans"].append(n_spans)
                 out["kept_sha256"].append(hashlib.sha256(data).hexdigest())
-                if columns is not None:
-                    kept_texts.append(data.decode("utf-8", "ignore") if batch["text"][row].is_valid else None)
+                kept_texts.append(data.decode("utf-8", "ignore") if batch["text"][row].is_valid else None)
             if columns is None:
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | out)
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | out | {"text": pa.array(kept_texts, pa.string())})
             else:
                 rest = dict(zip(columns, batch["others"].flatten()))
                 yield pa.RecordBatch.from_pydict(
@@ -269,11 +268,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, reach: int = 12
     With ``by_words``, ``length`` and ``reach`` count words.
 
     Returns per input row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (removed runs) and ``kept_sha256`` of the remaining bytes; or, with
-    ``with_text``, all input columns with the shortened text, where bytes of a
-    character cut in two are dropped.
+    (removed runs), ``kept_sha256`` of the remaining bytes, and them as ``text``;
+    or, with ``with_text``, all input columns with the shortened text.  In a text,
+    bytes of a character cut in two are dropped.
 
-    * A NULL text counts as empty, and stays NULL with ``with_text``.
+    * A NULL text counts as empty and stays NULL.
     * Texts shorter than ``length`` are never touched.
     * Repeated rows are copies of each other: both lose their common bytes.
     * Rows may share a ``doc_id`` or lack one; each is judged by its own text.
@@ -293,7 +292,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, reach: int = 12
     cuts = cuts.groupBy(*keys).agg(spans)
     if not with_text:
         return _with_spans(narrow, cuts, "left").mapInArrow(
-            _cut(length, by_words, None), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+            _cut(length, by_words, None), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     others = F.struct(*[F.lit(None).alias(c) if c == "text" else docs[c] for c in docs.columns]).alias("others")
     return _with_spans(docs.select("doc_id", text_key, "text", others), cuts, "left").mapInArrow(
         _cut(length, by_words, docs.columns), docs.schema)

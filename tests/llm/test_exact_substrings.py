@@ -25,10 +25,11 @@ def brute_force(texts):
             for d, s in found:
                 gone[d][s:s + LENGTH] = b"\1" * LENGTH
     out = []
-    for raw, mask in zip(data, gone):
+    for text, raw, mask in zip(texts, data, gone):
         kept = bytes(b for b, m in zip(raw, mask) if not m)
         spans = sum(m and not (i and mask[i - 1]) for i, m in enumerate(mask))
-        out.append((len(raw), sum(mask), spans, hashlib.sha256(kept).hexdigest()))
+        out.append((len(raw), sum(mask), spans, hashlib.sha256(kept).hexdigest(),
+                    text if text is None else kept.decode("utf-8", "ignore")))
     return out
 
 
