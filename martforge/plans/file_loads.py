@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from martforge.operators.keys import first_per_key
 from martforge.plans.exports import new_rows
-from martforge.schemas import feed_columns
-from martforge.session import join_path
-from martforge.sources.feed_files import scan_feed_lines
-from martforge.sources.staging_store import StagingTable, load_id_for
+from martforge.plans.storage import Catalog
+from martforge.schemas import FEED_NAMES, feed_columns
+from martforge.sources.staging_store import load_id_for, load_writer, read_staging, staged_name
 
 MANIFEST_COLUMNS = ["feed", "file_name", "record_no", "row_id"]
 
@@ -31,36 +30,36 @@ def new_records(records: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
                         F.col("_pos.record_no").alias("record_no"))
 
 
-def load_records(records: DataFrame, bad: DataFrame, tables: dict[str, StagingTable], load_ts: str,
-                 load_id: str | None = None) -> DataFrame:
-    """Append new records of every feed under one load; return the manifest.
+def load_records(records: DataFrame, bad: DataFrame, store: Catalog, load_ts: str, load_id: str | None = None) -> DataFrame:
+    """Append new records of both feeds under one load; return the manifest.
 
     Each record keeps its file_name and record_no in the load's files, so
     the manifest is read back from what was written.
     """
-    from martforge.sources.feed_files import file_feed
     load_id = load_id or load_id_for(load_ts)
-    manifests = []
-    for feed, table in tables.items():
-        if not table.is_committed(load_id):
-            batch = new_records(records, table.read(), feed)
-            table.write_load(batch, load_ts, load_id, keep=["file_name", "record_no"])
-            bad_path = join_path(table.root, "quarantine", f"load={load_id}")
-            # Records of files with unknown names are kept with the first feed's.
-            owner = F.coalesce(file_feed(F.col("file_name")), F.lit(next(iter(tables))))
-            bad.where(owner == feed).write.mode("overwrite").parquet(bad_path)
-            table.commit_load(load_id, {"quarantine": bad_path})
-        written = table.spark.read.parquet(table.data_path(load_id))
-        manifests.append(written.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id"))
-    out = manifests[0]
-    for m in manifests[1:]:
-        out = out.unionByName(m)
-    return out.select(*MANIFEST_COLUMNS)
-
-
-def load_files(lines: DataFrame, tables: dict[str, StagingTable], load_ts: str) -> DataFrame:
+    if not store.has(load_id):
+        place = ("file_name", "record_no")
+        writers = {staged_name(feed): load_writer(new_records(records, read_staging(store, feed), feed), feed, load_ts, place)
+                   for feed in FEED_NAMES}
+        writers["quarantine"] = lambda path: bad.write.mode("overwrite").parquet(path)
+        store.publish(writers, build_id=load_id, added=writers.keys())
+    return loaded_records(store, [load_id])
+
+
+def loaded_records(store: Catalog, load_ids: list[str]) -> DataFrame:
+    """Every record that these file loads appended: feed, file_name, record_no, row_id."""
+    schema = "file_name string, record_no bigint, row_id string"
+    parts = []
+    for feed in FEED_NAMES:
+        paths = [store.data_path(staged_name(feed), load_id) for load_id in load_ids]
+        found = store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+        parts.append(found.withColumn("feed", F.lit(feed)))
+    return parts[0].unionByName(parts[1]).select(*MANIFEST_COLUMNS)
+
+
+def load_files(lines: DataFrame, store: Catalog, load_ts: str) -> DataFrame:
     records, bad = parsed_once(lines)
-    return load_records(records, bad, tables, load_ts)
+    return load_records(records, bad, store, load_ts)
 
 
 def parsed_once(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,9 @@ numbered after the drop.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,28 +39,46 @@ def build_dim_date(valid: DataFrame) -> DataFrame:
     )
 
 
-def product_members(valid: DataFrame) -> DataFrame:
-    """First row per product_id, with its row count, keyed by first appearance."""
+def keyed_members(first: DataFrame, natural: list[str], key: str, known: DataFrame | None) -> DataFrame:
+    """Adds the members' surrogate key, by first appearance.
+
+    Members that ``known`` holds keep their key; the others follow above the
+    largest one.
+    """
+    if known is None:
+        return assign_dense_keys(first, ["src_no"], key)
+    old = known.select(*[F.col(c).alias(f"_known_{c}") for c in natural], key)
+    same = reduce(and_, [first[c].eqNullSafe(old[f"_known_{c}"]) for c in natural])
+    found = checkpoint(first.join(old, same, "left").select(first["*"], key), "members")
+    top = known.agg(F.max(key)).first()[0] or 0
+    fresh = assign_dense_keys(found.where(F.col(key).isNull()).drop(key), ["src_no"], key, top + 1)
+    return found.where(F.col(key).isNotNull()).unionByName(fresh)
+
+
+def product_members(valid: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """First row per product_id, with its row count and key."""
     first = first_per_key(valid, ["product_id"], "src_no",
                           ["product_name", "sub_category", "category", "product_supplier"], count_col="rows")
-    keyed = assign_dense_keys(first, ["src_no"], "product_surr_id")
+    keyed = keyed_members(first, ["product_id"], "product_surr_id", known)
     return keyed.select("product_surr_id", "product_id", "product_name",
                         F.col("sub_category").alias("subcategory_name"),
                         F.col("category").alias("category_name"), "product_supplier", "rows", "src_no")
 
 
-def customer_members(valid: DataFrame) -> DataFrame:
+def customer_members(valid: DataFrame, known: DataFrame | None = None) -> DataFrame:
     first = first_per_key(valid, ["customer_id"], "src_no",
                           ["customer_first_name", "customer_last_name", "customer_segment"], count_col="rows")
-    keyed = assign_dense_keys(first, ["src_no"], "customer_surr_id")
+    keyed = keyed_members(first, ["customer_id"], "customer_surr_id", known)
     return keyed.select("customer_surr_id", "customer_id",
                         C.display_name("customer_first_name", "customer_last_name").alias("customer_name"),
                         F.col("customer_segment").alias("segment"), "rows", "src_no")
 
 
-def geography_members(valid: DataFrame) -> DataFrame:
+def geography_members(valid: DataFrame, known: DataFrame | None = None) -> DataFrame:
     members = valid.groupBy(*GEO_SOURCE).agg(F.min("src_no").alias("src_no"), F.count(F.lit(1)).alias("rows"))
-    keyed = assign_dense_keys(members, ["src_no"], "geography_id")
+    if known is not None:
+        known = known.select("geography_id", *[F.col(t).alias(s) for s, t in zip(GEO_SOURCE, GEO_DIM)])
+    keyed = keyed_members(members, GEO_SOURCE, "geography_id", known)
     return keyed.select("geography_id", *[F.col(s).alias(t) for s, t in zip(GEO_SOURCE, GEO_DIM)], "rows", "src_no")
 
 
@@ -85,8 +105,8 @@ def resolve_keys(rows: DataFrame, products: DataFrame, customers: DataFrame, geo
 
 
 def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame,
-               total_rows: int | None = None) -> DataFrame:
-    """One row per valid row with an order date, numbered by source order.
+               total_rows: int | None = None, start: int = 1) -> DataFrame:
+    """One row per valid row with an order date, numbered from ``start`` by source order.
 
     Every valid row resolves all three keys, so a fact is known before the
     lookups: ``sales_id`` is assigned from the rows' stored positions, ranking
@@ -95,7 +115,7 @@ def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geog
     dated = valid.where(F.col("order_date").isNotNull()).select(
         "src_no", POSITION, "order_id", "order_date", "customer_id", "product_id", *GEO_SOURCE,
         "store_id", "cashier_id", "channel", "quantity", "sales", "discount", "profit", "shipping_cost")
-    numbered = number_subset(dated, POSITION, "sales_id").drop(POSITION)
+    numbered = number_subset(dated, POSITION, "sales_id", start).drop(POSITION)
     resolved = resolve_keys(numbered, products, customers, geography, total_rows)
     facts = resolved.select(
         "sales_id", "src_no", "order_id", C.date_key("order_date").alias("date_id"),
@@ -110,11 +130,20 @@ class Mart:
     """All star tables built from one snapshot of staging.
 
     Each table is built once on first use; members keep their row counts
-    for the heat-split lookups.
+    for the heat-split lookups.  With ``known``, a reader of the tables of an
+    earlier mart that holds ``facts`` facts, they are what the snapshot adds to it:
+    new members and facts, with keys above the largest ones there.
     """
 
-    def __init__(self, staged: StagedRows):
-        self.staged = staged
+    def __init__(self, staged: StagedRows, known: Callable[[str], DataFrame] | None = None, facts: int = 0):
+        self.staged, self.known, self.facts = staged, known, facts
+
+    def _known(self, name: str) -> DataFrame | None:
+        return self.known(name) if self.known else None
+
+    def _added(self, members: DataFrame, name: str, key: str) -> DataFrame:
+        """The members that the earlier mart doesn't hold."""
+        return members.join(self.known(name).select(key), key, "left_anti").select(members.columns) if self.known else members
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -122,44 +151,51 @@ class Mart:
 
     @cached_property
     def products(self) -> DataFrame:
-        return product_members(self.valid)
+        return product_members(self.valid, self._known("dim_product"))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return customer_members(self.valid)
+        return customer_members(self.valid, self._known("dim_customer"))
 
     @cached_property
     def geography(self) -> DataFrame:
-        return geography_members(self.valid)
+        return geography_members(self.valid, self._known("dim_geography"))
 
     @cached_property
     def fact_with_src(self) -> DataFrame:
         """The fact with its rows' src_no, materialized once for all readers."""
         return checkpoint(build_fact(self.valid, self.products, self.customers, self.geography,
-                                     self.staged.total_rows))
+                                     self.staged.total_rows, self.facts + 1))
 
     def dim_date(self) -> DataFrame:
-        return build_dim_date(self.valid)
+        return self._added(build_dim_date(self.valid), "dim_date", "date_id")
 
     def dim_product(self) -> DataFrame:
-        return self.products.select("product_surr_id", "product_id", "product_name", "subcategory_name",
-                                    "category_name", "product_supplier")
+        return self._added(self.products, "dim_product", "product_surr_id").select(
+            "product_surr_id", "product_id", "product_name", "subcategory_name", "category_name", "product_supplier")
 
     def dim_customer(self) -> DataFrame:
-        return self.customers.select("customer_surr_id", "customer_id", "customer_name", "segment")
+        return self._added(self.customers, "dim_customer", "customer_surr_id").select(
+            "customer_surr_id", "customer_id", "customer_name", "segment")
 
     def dim_geography(self) -> DataFrame:
-        return self.geography.select("geography_id", *GEO_DIM)
+        return self._added(self.geography, "dim_geography", "geography_id").select("geography_id", *GEO_DIM)
 
     def dim_store(self) -> DataFrame:
-        return build_dim_store(self.valid)
+        return self._added(build_dim_store(self.valid), "dim_store", "store_id")
 
     def dim_cashier(self) -> DataFrame:
-        return build_dim_cashier(self.valid)
+        return self._added(build_dim_cashier(self.valid), "dim_cashier", "cashier_id")
 
     def fct_sales(self) -> DataFrame:
         return self.fact_with_src.select(*FACT_COLUMNS)
 
+    def loads(self) -> DataFrame:
+        """The staging loads that the snapshot consists of, with their rows and facts."""
+        fact = F.col("reject_reason").isNull() & F.col("v_order_date").isNotNull()
+        return self.staged.cleansed().groupBy("feed", "ta_insert_dt").agg(
+            F.count("*").alias("rows"), F.count_if(fact).alias("facts"))
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_date": self.dim_date(), "dim_product": self.dim_product(),

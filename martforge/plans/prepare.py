@@ -45,8 +45,8 @@ def source_order(with_feed: bool = True) -> list[Column]:
     return order
 
 
-def number_rows(stacked: DataFrame, cleansed: bool = False) -> DataFrame:
-    """Add ``src_no`` 1..N in source order (checkpointed).
+def number_rows(stacked: DataFrame, cleansed: bool = False, start: int = 1) -> DataFrame:
+    """Add ``src_no``, from ``start`` without gaps, in source order (checkpointed).
 
     With ``cleansed`` the typed values, flags and reject reason are computed
     once, after the sort, and stored in the same checkpoint.
@@ -63,7 +63,7 @@ def number_rows(stacked: DataFrame, cleansed: bool = False) -> DataFrame:
         trimmed = sorted_rows.drop("_feed_ord", "_row_key")
         return cleanse(trimmed) if cleansed else trimmed
 
-    numbered = assign_dense_keys(base, order, "src_no", then=finish, keep_position=POSITION)
+    numbered = assign_dense_keys(base, order, "src_no", start, then=finish, keep_position=POSITION)
     return numbered.select("src_no", *[c for c in numbered.columns if c != "src_no"])
 
 
@@ -136,9 +136,9 @@ class StagedRows:
 
     @property
     def total_rows(self) -> int:
-        """Number of staged rows: the largest src_no (read from the checkpoint once)."""
+        """Number of staged rows (counted once)."""
         if self._total is None:
-            self._total = int(self.rows.agg(F.max("src_no")).first()[0] or 0)
+            self._total = self.rows.count()
         return self._total
 
     @classmethod

@@ -8,14 +8,19 @@ failed build leaves the previous one current.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.plans import checks
 from martforge.plans.core import CoreLayer, build_core, refresh_core
 from martforge.plans.mart import Mart
-from martforge.plans.storage import Catalog, PublishError, write_fact
-from martforge.schemas import CORE_TABLES, MART_TABLES
+from martforge.plans.prepare import StagedRows, number_rows
+from martforge.plans.staging import load_writers
+from martforge.plans.storage import Catalog, PublishError, read_paths, write_fact
+from martforge.schemas import CORE_TABLES, FEED_NAMES, MART_TABLES, staged_schema
+from martforge.sources.staging_store import load_id_for, staged_name
 
 MART_KEYS = {"dim_date": ["date_id"], "dim_product": ["product_surr_id"], "dim_customer": ["customer_surr_id"],
              "dim_geography": ["geography_id"], "dim_store": ["store_id"], "dim_cashier": ["cashier_id"],
@@ -42,8 +47,14 @@ def _first_problem(frames: dict[str, DataFrame]) -> str | None:
 
 
 def validate_mart(catalog: Catalog, build: str, staged_rows: int) -> None:
-    """Raise PublishError if keys repeat, references dangle or rows are lost."""
-    read = {name: catalog.read(name, build) for name in MART_TABLES + ["rejects", "dropped"]}
+    """Raise PublishError if keys repeat, references dangle or rows are lost.
+
+    Facts, dropped rows and rejects are checked as far as this build wrote them,
+    against whole dimensions.
+    """
+    read = {name: catalog.read(name, build) for name in MART_TABLES if name != "fct_sales"}
+    own = {name: read_paths(catalog.spark, [catalog.data_path(name, build)]) for name in ("fct_sales", "dropped", "rejects")}
+    read["fct_sales"] = own["fct_sales"]
     problems = {
         "duplicate or missing key": checks.key_violations({n: (read[n], k) for n, k in MART_KEYS.items()}),
         "orphan fact reference": checks.orphan_references(
@@ -52,27 +63,74 @@ def validate_mart(catalog: Catalog, build: str, staged_rows: int) -> None:
     bad = _first_problem(problems)
     if bad:
         raise PublishError(f"build {build} refused: {bad}")
-    found = sum(read[name].count() for name in ("fct_sales", "dropped", "rejects"))
+    found = sum(df.count() for df in own.values())
     if found != staged_rows:
         raise PublishError(f"build {build} refused: {staged_rows} staged rows, {found} accounted for")
 
 
-def build_mart(mart: Mart, catalog: Catalog, strict: bool = False) -> str:
+def build_mart(mart: Mart, catalog: Catalog, strict: bool = False, build_id: str | None = None,
+               staging: dict[str, list[str]] | None = None) -> str:
     """Write the six dimensions, the partitioned fact and the rejects; publish.
 
-    In ``strict`` mode any reject refuses the build.
+    In ``strict`` mode any reject refuses the build.  A mart that adds to the
+    current one leaves the files of that one as they are.  ``staging`` gives the
+    paths of staging tables to commit in the same entry.
     """
     tables = mart.tables()
     rejects = mart.staged.rejects()
     if strict and rejects.limit(1).count() > 0:
         raise PublishError("rejected rows found in strict mode")
-    from martforge.plans.checks import drop_unresolved
     staged_rows = mart.staged.cleansed().count()
     writers = {name: _writer(df) for name, df in tables.items() if name != "fct_sales"}
     writers["fct_sales"] = lambda path: write_fact(tables["fct_sales"], path, clustered=True)
     writers["rejects"] = _writer(rejects)
-    writers["dropped"] = _writer(drop_unresolved(mart.staged.cleansed()))
-    return catalog.publish(writers, validate=lambda build: validate_mart(catalog, build, staged_rows))
+    writers["dropped"] = _writer(checks.drop_unresolved(mart.staged.cleansed()))
+    writers["staged_loads"] = _writer(mart.loads())
+    return catalog.publish(writers, lambda build: validate_mart(catalog, build, staged_rows), build_id,
+                           added=writers.keys() if mart.known else (), paths=staging)
+
+
+def refresh_mart(catalog: Catalog, staged: DataFrame) -> str:
+    """Bring staged rows that the live mart doesn't hold yet into it, without rebuilding it.
+
+    ``staged`` holds both staging tables, stacked.  The mart records the loads it
+    consists of, so the work is that of the new loads' rows, and a repeated
+    refresh publishes nothing.  Existing members and facts keep keys and values.
+    Loads that were changed since can't be added to: they need a new build.
+    """
+    read = catalog.pinned()
+    known = read("staged_loads")
+    same = lambda other: staged["feed"].eqNullSafe(other["feed"]) & staged["ta_insert_dt"].eqNullSafe(other["ta_insert_dt"])
+    found = staged.groupBy("feed", "ta_insert_dt").agg(F.count("*").alias("found"))
+    changed = known.join(found, known["feed"].eqNullSafe(found["feed"]) & known["ta_insert_dt"].eqNullSafe(found["ta_insert_dt"]),
+                         "left").where("found IS NULL OR found != rows")
+    if changed.limit(1).count():
+        raise PublishError("staged rows of the live mart were changed or removed: build the mart anew")
+    fresh = staged.join(known, same(known), "left_anti")
+    if not fresh.limit(1).count():
+        return catalog.current_build()
+    before = known.agg(F.sum("rows").alias("rows"), F.sum("facts").alias("facts")).first()
+    rows = StagedRows(number_rows(fresh, cleansed=True, start=(before["rows"] or 0) + 1))
+    return build_mart(Mart(rows, known=read, facts=before["facts"] or 0), catalog)
+
+
+def run_load(catalog: Catalog, exports: dict[str, DataFrame], load_ts: str,
+             interrupt: Callable[[str], None] | None = None) -> str:
+    """The whole run: stage the exports' new rows, rebuild the mart from staging, publish both at once.
+
+    A run that stops leaves staging and mart as they were.  Repeated with the
+    same load time it ends like an uninterrupted one; once committed, it isn't
+    run again.
+    """
+    build = f"{load_id_for(load_ts)}-mart"
+    if catalog.has(build):
+        return build
+    staging = {}
+    for name, write in load_writers(exports, catalog, load_ts, interrupt).items():
+        write(catalog.data_path(name, build))
+        staging[name] = [*catalog.tables().get(name, []), catalog.data_path(name, build)]
+    frames = [catalog.spark.read.schema(staged_schema(feed)).parquet(*staging[staged_name(feed)]) for feed in FEED_NAMES]
+    return build_mart(Mart(StagedRows.from_frames(*frames)), catalog, build_id=build, staging=staging)
 
 
 def published_counts(catalog: Catalog, names: list[str]) -> DataFrame:

@@ -4,7 +4,8 @@ A load keeps the export rows whose row_id the feed's staging table does not
 hold yet (a NULL row_id never matches, so such rows load every time),
 removes identical rows, stamps the batch with one load time and appends it.
 Rows already staged are never changed: a corrected export row for a known
-row_id is ignored here and reported by the change detection instead.
+row_id is ignored here, reported by the change detection, and brought in by
+:mod:`martforge.plans.corrections`.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martforge.plans.exports import new_rows
+from martforge.plans.storage import Catalog
 from martforge.schemas import feed_columns
-from martforge.sources.staging_store import StagingTable, load_id_for
+from martforge.sources.staging_store import load_id_for, load_writer, read_load, read_staging, staged_name
 
 
 class LoadInterrupted(RuntimeError):
@@ -29,52 +30,46 @@ def new_batch(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
     return new_rows(export.select(*cols), staged).distinct()
 
 
-def stage_feed(export: DataFrame, table: StagingTable, load_ts: str,
-               interrupt: Callable[[str], None] | None = None) -> DataFrame:
-    """Run one feed's load and return the rows it appended.
+def load_writers(exports: dict[str, DataFrame], store: Catalog, load_ts: str,
+                 interrupt: Callable[[str], None] | None = None) -> dict[str, Callable[[str], None]]:
+    """By staging table, what writes its new rows.  ``interrupt`` is told of each one written."""
+    def writer(feed: str) -> Callable[[str], None]:
+        write = load_writer(new_batch(exports[feed], read_staging(store, feed), feed), feed, load_ts)
 
-    Idempotent per load time: an already committed load is not repeated,
-    and a stopped one is redone from the staging table as committed.
-    """
-    load_id = load_id_for(load_ts)
-    if not table.is_committed(load_id):
-        batch = new_batch(export, table.read(), table.feed)
-        table.write_load(batch, load_ts, load_id)
-        if interrupt:
-            interrupt(f"{table.feed}:written")
-        table.commit_load(load_id)
-    return table.read_load(load_id)
+        def run(path: str) -> None:
+            write(path)
+            if interrupt:
+                interrupt(f"{feed}:written")
+        return run
+    return {staged_name(feed): writer(feed) for feed in exports}
 
 
-def stage_feeds(exports: dict[str, DataFrame], tables: dict[str, StagingTable], load_ts: str,
+def stage_feeds(exports: dict[str, DataFrame], store: Catalog, load_ts: str,
                 interrupt: Callable[[str], None] | None = None) -> dict[str, DataFrame]:
-    """Load several feeds with one load time.
+    """Load several feeds with one load time and return the rows added to each.
 
-    All feeds are written before the first is committed, so a load stopped
-    while writing shows in none of them.
+    All feeds are committed in one entry.  Idempotent per load time: a committed
+    load is not repeated, and a stopped one is redone from staging as committed.
     """
-    load_id = load_id_for(load_ts)
-    missing = [feed for feed in exports if not tables[feed].is_committed(load_id)]
-    for feed in missing:
-        tables[feed].write_load(new_batch(exports[feed], tables[feed].read(), feed), load_ts, load_id)
-        if interrupt:
-            interrupt(f"{feed}:written")
-    for feed in missing:
-        tables[feed].commit_load(load_id)
-    return {feed: tables[feed].read_load(load_id) for feed in exports}
-
-
-def resume(exports: dict[str, DataFrame], tables: dict[str, StagingTable], load_ts: str,
+    # Loads of other feeds at the same time are loads of their own.
+    load_id = "-".join([load_id_for(load_ts), *exports])
+    if not store.has(load_id):
+        writers = load_writers(exports, store, load_ts, interrupt)
+        store.publish(writers, build_id=load_id, added=writers.keys())
+    return {feed: read_load(store, feed, load_id) for feed in exports}
+
+
+def resume(exports: dict[str, DataFrame], store: Catalog, load_ts: str,
            attempts: list[Callable[[str], None] | None]) -> dict[str, int]:
     """Run a load until it completes, restarting after each interruption.
 
     Returns rows added per feed, counted on the committed tables.
     """
-    before = {feed: tables[feed].read().count() for feed in exports}
+    before = {feed: read_staging(store, feed).count() for feed in exports}
     for hook in attempts + [None]:
         try:
-            stage_feeds(exports, tables, load_ts, hook)
+            stage_feeds(exports, store, load_ts, hook)
             break
         except LoadInterrupted:
             continue
-    return {feed: tables[feed].read().count() - before[feed] for feed in exports}
+    return {feed: read_staging(store, feed).count() - before[feed] for feed in exports}

@@ -17,7 +17,7 @@ from martforge.plans import checks, exports, reports
 from martforge.plans.mart import GEO_DIM, GEO_SOURCE, Mart
 from martforge.plans.prepare import StagedRows, padded_row_id, source_order
 from martforge.operators.keys import distinct_members as number_members, first_per_key
-from martforge.schemas import FEED_COLUMNS, ONLINE_COLUMNS
+from martforge.schemas import FEED_COLUMNS, FEED_NAMES, ONLINE_COLUMNS
 from martforge.sources.tables import read_feed, read_staged, scan_staging, table_path
 
 
@@ -350,20 +350,36 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_fact(spark, path).select(*storage.FACT_COLUMNS)
 
 
+def _laid_out_fact(spark: SparkSession, folder: str) -> list[str]:
+    """Where the published fact lies, laid out for lookups; jobs of the session that read it share one."""
+    from martforge.snapshots import shared
+
+    def publish_once():
+        from martforge.plans import publish
+        catalog = _catalog(spark, "mart_reads")
+        publish.build_mart(mart(spark, folder), catalog)
+        return catalog.paths("fct_sales")
+    return shared(spark, "laid_out_fact", _staging_paths(folder), publish_once)
+
+
 def scan_date_range(spark: SparkSession, folder: str, lo: int = 20240101, hi: int = 20250701) -> DataFrame:
     """Facts of [lo, hi) read from the year-partitioned fact table."""
     from martforge.plans import storage
-    path = _fact_root(spark, "fct_sales_range")
-    storage.write_fact(mart(spark, folder).fct_sales(), path, clustered=True)
-    return storage.scan_date_range(spark, path, lo, hi)
+    return storage.scan_date_range(spark, _laid_out_fact(spark, folder), lo, hi)
 
 
 def scan_by_key(spark: SparkSession, folder: str, column: str = "customer_surr_id", value=1) -> DataFrame:
     """Facts of one customer, product, geography or channel from the laid-out table."""
     from martforge.plans import storage
-    path = _fact_root(spark, "fct_sales_lookup")
-    storage.write_fact(mart(spark, folder).fct_sales(), path, clustered=True)
-    return storage.scan_by_key(spark, path, column, value)
+    return storage.scan_by_key(spark, _laid_out_fact(spark, folder), column, value)
+
+
+def write_clustered_pruning(spark: SparkSession, folder: str, files_per_year: int = 112) -> DataFrame:
+    """How many files of the laid-out fact a lookup reads, against how many hold what it looks for."""
+    from martforge.plans import storage
+    path = _fact_root(spark, "fct_sales_files")
+    storage.write_fact(mart(spark, folder).fct_sales(), path, files_per_year=files_per_year)
+    return storage.lookup_costs(spark, path)
 
 
 def append_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,35 +534,35 @@ def shipping_delay_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- staging loads ----------------------------------------------------------------
 
-def _staging_tables(spark: SparkSession, folder: str, purpose: str) -> dict:
-    """Staging tables for a run: the folder's staged rows adopted as the first load."""
-    from martforge.session import join_path, work_dir
-    from martforge.sources.staging_store import new_staging
-    root = work_dir(spark, purpose)
-    return {feed: new_staging(spark, join_path(root, feed), feed, table_path(folder, f"{feed}_staged"))
-            for feed in ("online", "offline")}
+def _staging_store(spark: SparkSession, folder: str, purpose: str):
+    """A catalog for a run, with the folder's staged rows adopted as they are."""
+    from martforge.sources.staging_store import adopt_staging
+    store = _catalog(spark, purpose)
+    adopt_staging(store, {feed: table_path(folder, f"{feed}_staged") for feed in FEED_NAMES})
+    return store
 
 
 def stage_online_feed(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Append the new rows of the web-store export to its staging table."""
-    from martforge.plans.staging import stage_feed
-    tables = _staging_tables(spark, folder, "stage_online")
-    return stage_feed(_export(spark, folder, "online"), tables["online"], load_ts)
+    from martforge.plans.staging import stage_feeds
+    store = _staging_store(spark, folder, "stage_online")
+    return stage_feeds({"online": _export(spark, folder, "online")}, store, load_ts)["online"]
 
 
 def stage_offline_feed(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Append the new rows of the store-system export to its staging table."""
-    from martforge.plans.staging import stage_feed
-    tables = _staging_tables(spark, folder, "stage_offline")
-    return stage_feed(_export(spark, folder, "offline"), tables["offline"], load_ts)
+    from martforge.plans.staging import stage_feeds
+    store = _staging_store(spark, folder, "stage_offline")
+    return stage_feeds({"offline": _export(spark, folder, "offline")}, store, load_ts)["offline"]
 
 
 def stage_append(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """online_staged after appending the batch of new export rows."""
-    from martforge.plans.staging import stage_feed
-    tables = _staging_tables(spark, folder, "stage_append")
-    stage_feed(_export(spark, folder, "online"), tables["online"], load_ts)
-    return tables["online"].read()
+    from martforge.plans.staging import stage_feeds
+    from martforge.sources.staging_store import read_staging
+    store = _staging_store(spark, folder, "stage_append")
+    stage_feeds({"online": _export(spark, folder, "online")}, store, load_ts)
+    return read_staging(store, "online")
 
 
 def resume_staging_load(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
@@ -557,10 +573,10 @@ def resume_staging_load(spark: SparkSession, folder: str, load_ts: str = DEFAULT
         if step == "offline:written":
             raise LoadInterrupted(step)
 
-    tables = _staging_tables(spark, folder, "resume_load")
-    exports_ = {f: _export(spark, folder, f) for f in ("online", "offline")}
-    added = resume(exports_, tables, load_ts, [stop_after_offline_write])
-    return spark.createDataFrame([(f, added[f]) for f in ("online", "offline")], "feed string, rows_added bigint")
+    store = _staging_store(spark, folder, "resume_load")
+    exports_ = {f: _export(spark, folder, f) for f in FEED_NAMES}
+    added = resume(exports_, store, load_ts, [stop_after_offline_write])
+    return spark.createDataFrame([(f, added[f]) for f in FEED_NAMES], "feed string, rows_added bigint")
 
 
 # -- raw delta files -----------------------------------------------------------------
@@ -587,8 +603,7 @@ def quarantine_file_records(spark: SparkSession, folder: str) -> DataFrame:
 def stage_feed_files(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Load the delta files into both staging tables and list the appended records."""
     from martforge.plans.file_loads import load_files
-    tables = _staging_tables(spark, folder, "stage_files")
-    return load_files(_lines(spark, folder), tables, load_ts)
+    return load_files(_lines(spark, folder), _staging_store(spark, folder, "stage_files"), load_ts)
 
 
 # -- whole-layer jobs -----------------------------------------------------------------
@@ -617,6 +632,35 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.read("fct_sales").select(*FACT_COLUMNS)
 
 
+def refresh_mart_incremental(spark: SparkSession, folder: str, since: str = "2026-01-01 00:00:00") -> DataFrame:
+    """The fact after the loads from ``since`` on were added to the mart of the earlier ones."""
+    from martforge.plans import publish
+    from martforge.plans.prepare import number_rows
+    from martforge.plans.storage import FACT_COLUMNS
+    staged = scan_table(spark, folder)
+    catalog = _catalog(spark, "mart_incremental")
+    earlier = staged.where(F.col("ta_insert_dt") < F.lit(since).cast("timestamp_ntz"))
+    publish.build_mart(Mart(StagedRows(number_rows(earlier, cleansed=True))), catalog)
+    publish.refresh_mart(catalog, staged)
+    return catalog.read("fct_sales").select(*FACT_COLUMNS)
+
+
+def run_warehouse_load(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Load both exports into staging, rebuild the mart from it, publish all at once; rows of every table."""
+    from martforge.plans import publish
+    store = _staging_store(spark, folder, "warehouse")
+    publish.run_load(store, {f: _export(spark, folder, f) for f in FEED_NAMES}, load_ts)
+    return publish.published_counts(store, ["online_staged", "offline_staged", "dim_date", "dim_product", "dim_customer",
+                                            "dim_geography", "dim_store", "dim_cashier", "fct_sales", "rejects"])
+
+
+def apply_source_corrections(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
+    """Staged lines replaced by what the exports say about them now: every row retired or added."""
+    from martforge.plans.corrections import apply_corrections
+    store = _staging_store(spark, folder, "corrections")
+    return apply_corrections(store, {f: _export(spark, folder, f) for f in FEED_NAMES}, load_ts)
+
+
 def build_core_layer(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Build, check and publish the fourteen core tables; their row counts."""
     from martforge.plans import publish

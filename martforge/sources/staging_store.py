@@ -1,24 +1,21 @@
-"""Staging tables that grow by committed loads.
-
-A staging table is a list of committed loads.  Each load writes its rows to
-a directory of its own and then adds one entry to the table's commit log
-(written with Spark, like the data).  Readers read the committed loads
-only, so a stopped load is invisible; restarting it with the same load
-time rewrites its directory from scratch and then commits, and a load that
-is already committed is not run again.  An existing Parquet table can be
-registered as the first load without copying it.
+"""The staging tables of both feeds, which grow by committed loads.
+
+They are tables of a catalog.  A load writes the new rows of every feed and then
+adds one commit entry, so readers see all of a load or nothing of it.  A stopped
+load is invisible; restarting it with the same load time writes its files anew
+and commits, and a load that is already committed is not run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from martforge.schemas import feed_columns, staged_schema
-from martforge.session import join_path
+from martforge.plans.storage import Catalog
+from martforge.schemas import FEED_NAMES, feed_columns, staged_schema
 
 
 def load_id_for(load_ts: str | datetime) -> str:
@@ -27,92 +24,38 @@ def load_id_for(load_ts: str | datetime) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in text)
 
 
-class StagingTable:
-    """One feed's staging table rooted at ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, feed: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.feed = feed
-        self._entries: list[dict] | None = None
-
-    # -- the commit log ------------------------------------------------------
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(join_path(self.root, "_loads"))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-
-    def loads(self, refresh: bool = False) -> list[dict]:
-        """Committed loads in commit order (the log is read once per table object)."""
-        if self._entries is None or refresh:
-            log = self._log()
-            self._entries = [] if log is None else [r.asDict() for r in log.orderBy("seq").collect()]
-        return self._entries
-
-    def is_committed(self, load_id: str) -> bool:
-        return any(entry["load_id"] == load_id for entry in self.loads())
-
-    def _commit(self, load_id: str, paths: list[str], extra: dict[str, str] | None = None) -> None:
-        seq = len(self.loads())
-        entry = self.spark.createDataFrame(
-            [(load_id, seq, paths, extra or {})],
-            "load_id string, seq int, paths array<string>, extra map<string,string>")
-        entry.write.mode("overwrite").parquet(join_path(self.root, "_loads", f"entry={load_id}"))
-        self._entries = None
-
-    # -- reading -------------------------------------------------------------------
-    def paths(self) -> list[str]:
-        return [p for entry in self.loads() for p in entry["paths"]]
-
-    def read(self) -> DataFrame:
-        paths = self.paths()
-        if not paths:
-            return self.spark.createDataFrame([], staged_schema(self.feed))
-        return self.spark.read.schema(staged_schema(self.feed)).parquet(*paths)
-
-    def read_load(self, load_id: str) -> DataFrame:
-        for entry in self.loads():
-            if entry["load_id"] == load_id:
-                return self.spark.read.schema(staged_schema(self.feed)).parquet(*entry["paths"])
-        raise LookupError(f"no committed load {load_id}")
-
-    def extra_path(self, load_id: str, name: str) -> str | None:
-        for entry in self.loads():
-            if entry["load_id"] == load_id:
-                return (entry["extra"] or {}).get(name)
-        return None
-
-    # -- writing -------------------------------------------------------------------
-    def register_base(self, path: str, load_id: str = "base") -> None:
-        """Adopt an existing staging table as the first committed load."""
-        if not self.is_committed(load_id):
-            self._commit(load_id, [path])
-
-    def data_path(self, load_id: str) -> str:
-        return join_path(self.root, "data", f"load={load_id}")
-
-    def write_load(self, rows: DataFrame, load_ts: str | datetime, load_id: str | None = None,
-                   keep: list[str] | None = None) -> str:
-        """Write a load's rows, stamped with ``load_ts``, without committing.
-
-        ``keep`` names extra columns stored with the load (such as where a
-        record came from); readers of the table do not see them.
-        """
-        load_id = load_id or load_id_for(load_ts)
-        stamped = rows.select(*feed_columns(self.feed), F.lit(str(load_ts)).cast("timestamp_ntz").alias("ta_insert_dt"),
-                              *(keep or []))
-        stamped.write.mode("overwrite").parquet(self.data_path(load_id))
-        return load_id
-
-    def commit_load(self, load_id: str, extra: dict[str, str] | None = None) -> None:
-        self._commit(load_id, [self.data_path(load_id)], extra)
-
-
-def new_staging(spark: SparkSession, root: str, feed: str, base_path: str | None = None) -> StagingTable:
-    table = StagingTable(spark, root, feed)
-    if base_path:
-        table.register_base(base_path)
-    return table
+def staged_name(feed: str) -> str:
+    return f"{feed}_staged"
+
+
+def adopt_staging(store: Catalog, paths: dict[str, str]) -> None:
+    """Takes over existing staging tables, given by feed, without copying them."""
+    if store.current_build() is None:
+        store.publish({}, build_id="base", paths={staged_name(feed): [path] for feed, path in paths.items()})
+
+
+def read_staging(store: Catalog, feed: str) -> DataFrame:
+    """One feed's staging table as committed."""
+    paths = store.tables().get(staged_name(feed))
+    schema = staged_schema(feed)
+    return store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
+
+
+def read_load(store: Catalog, feed: str, load_id: str) -> DataFrame:
+    """What one load added to a feed's staging table."""
+    return store.spark.read.schema(staged_schema(feed)).parquet(store.data_path(staged_name(feed), load_id))
+
+
+def load_writer(rows: DataFrame, feed: str, load_ts: str | datetime, keep: tuple[str, ...] = ()) -> Callable[[str], None]:
+    """Writes a load's rows, stamped with ``load_ts``.
+
+    ``keep`` names extra columns stored with the load (such as where a record
+    came from); readers of the table do not see them.
+    """
+    stamped = rows.select(*feed_columns(feed), F.lit(str(load_ts)).cast("timestamp_ntz").alias("ta_insert_dt"), *keep)
+    return lambda path: stamped.write.mode("overwrite").parquet(path)
+
+
+def both_feeds(store: Catalog) -> tuple[DataFrame, DataFrame]:
+    online, offline = (read_staging(store, feed) for feed in FEED_NAMES)
+    return online, offline

@@ -12,11 +12,10 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martforge.plans.file_loads import MANIFEST_COLUMNS, load_records, parsed_once
+from martforge.plans.file_loads import load_records, loaded_records, parsed_once
+from martforge.plans.storage import Catalog
 from martforge.session import join_path
-from martforge.sources.staging_store import StagingTable
 from martforge.streaming.records import line_stream
 
 
@@ -26,11 +25,11 @@ def batch_load_ts(base_ts: str, batch_id: int) -> str:
     return (base + timedelta(minutes=batch_id)).isoformat(sep=" ")
 
 
-def start(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable], work_root: str,
+def start(spark: SparkSession, landing_dir: str, store: Catalog, work_root: str,
           base_ts: str, available_now: bool = True):
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         records, bad = parsed_once(batch)
-        load_records(records, bad, tables, batch_load_ts(base_ts, batch_id), load_id=f"stream_{batch_id:08d}")
+        load_records(records, bad, store, batch_load_ts(base_ts, batch_id), load_id=f"stream_{batch_id:08d}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (line_stream(spark, landing_dir).writeStream
@@ -39,24 +38,13 @@ def start(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable]
             .trigger(**trigger).start())
 
 
-def appended_records(spark: SparkSession, tables: dict[str, StagingTable]) -> DataFrame:
+def appended_records(store: Catalog) -> DataFrame:
     """Every record the stream appended: feed, file_name, record_no, row_id."""
-    parts = []
-    for feed, table in tables.items():
-        for entry in table.loads(refresh=True):
-            if entry["load_id"].startswith("stream_"):
-                written = spark.read.parquet(table.data_path(entry["load_id"]))
-                parts.append(written.select(F.lit(feed).alias("feed"), "file_name", "record_no", "row_id"))
-    if not parts:
-        return spark.createDataFrame([], "feed string, file_name string, record_no bigint, row_id string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*MANIFEST_COLUMNS)
-
-
-def run_until_caught_up(spark: SparkSession, landing_dir: str, tables: dict[str, StagingTable], work_root: str,
+    return loaded_records(store, [build for build in store.builds() if build.startswith("stream_")])
+
+
+def run_until_caught_up(spark: SparkSession, landing_dir: str, store: Catalog, work_root: str,
                         base_ts: str) -> DataFrame:
-    query = start(spark, landing_dir, tables, work_root, base_ts, available_now=True)
+    query = start(spark, landing_dir, store, work_root, base_ts, available_now=True)
     query.awaitTermination()
-    return appended_records(spark, tables)
+    return appended_records(store)

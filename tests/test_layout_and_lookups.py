@@ -14,12 +14,6 @@ from martforge.plans.mart import Mart
 from martforge.plans.storage import Catalog, PublishError
 
 
-def test_large_ids_have_z_values_of_their_own(spark):
-    ids = spark.createDataFrame([(1, 1, 1), (2_097_153, 1, 1), (1, 1 << 30, 1)], "a long, b long, c long")
-    rows = ids.select(storage.z_value("a", "b", "c", lowest=21), storage.z_value("a", "b", "c")).distinct()
-    assert rows.count() == 3
-
-
 def test_hot_keys_are_split_by_the_shuffle(spark):
     rows = spark.range(1000).select(F.col("id"), F.when(F.col("id") < 900, "hot").otherwise(
         F.concat(F.lit("k"), F.col("id") % 50)).alias("k"))
@@ -78,3 +72,31 @@ def test_items_reference_the_products_table(spark, odd):
     products = q.core_products(spark, odd).select("product_id")
     dated = q.staged_rows(spark, odd).valid().where("order_date IS NOT NULL")
     assert q.core_order_items(spark, odd).count() == dated.join(products, "product_id", "left_semi").count()
+
+
+@pytest.mark.parametrize("stretch", [1, 10**12])
+def test_lookups_read_few_files_however_large_the_keys_are(spark, small, tmp_path, stretch):
+    fact = q.mart(spark, small).fct_sales()
+    for c in storage.LOOKUP_COLUMNS:
+        fact = fact.withColumn(c, F.col(c) * F.lit(stretch) + F.col(c) * F.col(c))
+    path = str(tmp_path / "fact")
+    storage.write_fact(fact, path, files_per_year=12)
+    written = storage.read_fact(spark, path).withColumn("file", F.col("_metadata.file_path")).toPandas()
+    assert set(written.groupby("sales_year")["file"].nunique()) == {12}
+    costs = {r["column_name"]: r for r in storage.lookup_costs(spark, path).collect()}
+    bounds = written.groupby("file")
+    for c in storage.LOOKUP_COLUMNS:
+        values = written[c].unique()
+        low, high = bounds[c].min().to_numpy(), bounds[c].max().to_numpy()
+        reads = sum(((low <= v) & (v <= high)).sum() for v in values) / len(values)
+        needs = written.groupby(c)["file"].nunique().mean()
+        assert tuple(costs[c])[1:] == pytest.approx((len(values), len(low), needs, reads))
+        assert costs[c]["files_read"] - costs[c]["files_needed"] <= costs[c]["files"] / 2
+        found = storage.scan_by_key(spark, path, c, int(values[0]))
+        assert found.count() == (written[c] == values[0]).sum() and len(found.inputFiles()) < len(low)
+    assert storage.scan_by_key(spark, path, "product_surr_id", -1).count() == 0
+
+
+def test_lookups_share_one_published_fact(spark, small):
+    first = q.scan_by_key(spark, small, "channel", "Offline").inputFiles()
+    assert set(first) <= set(q.scan_date_range(spark, small, 20220101, 20280101).inputFiles())
