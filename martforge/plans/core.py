@@ -373,11 +373,19 @@ def order_headers(valid: DataFrame) -> DataFrame:
 
 
 def versions_in_force(days: DataFrame, history: DataFrame) -> DataFrame:
-    """``start_dt`` of the version that holds on each customer's ``day``, early or late in the history."""
-    versions = history.select("customer_id", "start_dt", "end_dt")
-    holds = (F.col("start_dt") <= F.col("day")) & (F.col("end_dt").isNull() | (F.col("day") < F.col("end_dt")))
-    return days.select("customer_id", "day").distinct().join(versions, "customer_id").where(holds).select(
-        "customer_id", "day", "start_dt")
+    """``start_dt`` of the version that holds on each customer's ``day``, early or late in the history.
+
+    Days and versions are stacked, and one ordered pass per customer carries the
+    last version forward, so the work is that of their sum, not their product.
+    """
+    version = F.struct("start_dt", "end_dt")
+    asked = days.select("customer_id", "day").distinct().withColumn("version", F.lit(None).cast("struct<start_dt:date,end_dt:date>"))
+    line = asked.unionByName(history.select("customer_id", F.col("start_dt").alias("day"), version.alias("version")))
+    # A version holds from its first day on.
+    before = Window.partitionBy("customer_id").orderBy("day", F.col("version").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    held = line.withColumn("held", F.last("version", ignorenulls=True).over(before)).where("version IS NULL")
+    return held.where("held IS NOT NULL AND (held.end_dt IS NULL OR day < held.end_dt)").select(
+        "customer_id", "day", "held.start_dt")
 
 
 def bind_orders(headers: DataFrame, geo: DataFrame, day_map: DataFrame, history: DataFrame) -> DataFrame:

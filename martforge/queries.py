@@ -587,8 +587,8 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records parsed from the raw delta files; malformed ones go to a quarantine table."""
-    from martforge.plans.file_loads import parsed_once
-    records, bad = parsed_once(_lines(spark, folder))
+    from martforge.sources.feed_files import scan_feed_lines
+    records, bad = scan_feed_lines(_lines(spark, folder))
     checkpoint_frame(bad, "quarantine")
     return records
 

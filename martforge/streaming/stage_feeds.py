@@ -13,9 +13,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.plans.file_loads import load_records, loaded_records, parsed_once
+from martforge.plans.file_loads import load_records, loaded_records
 from martforge.plans.storage import Catalog
 from martforge.session import join_path
+from martforge.sources.feed_files import scan_feed_lines
 from martforge.streaming.records import line_stream
 
 
@@ -28,7 +29,7 @@ def batch_load_ts(base_ts: str, batch_id: int) -> str:
 def start(spark: SparkSession, landing_dir: str, store: Catalog, work_root: str,
           base_ts: str, available_now: bool = True):
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        records, bad = parsed_once(batch)
+        records, bad = scan_feed_lines(batch)
         load_records(records, bad, store, batch_load_ts(base_ts, batch_id), load_id=f"stream_{batch_id:08d}")
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}

@@ -81,3 +81,17 @@ def test_core_layer_publishes_without_orphans(spark, small):
     counts = {r["table_name"]: r["row_count"] for r in q.build_core_layer(spark, small).collect()}
     assert counts["ce_order_items"] == q.fct_sales(spark, small).count()
     assert counts["ce_customers_scd"] == q.core_customers_scd2(spark, small).count()
+
+
+def test_versions_in_force_on_any_day(spark):
+    """Made-up histories, one of them of an account with many versions."""
+    from datetime import timedelta
+    first = date(2022, 1, 1)
+    day = lambda n: first + timedelta(days=n)
+    history = [("guest", day(n), day(n + 2) if n < 3998 else None) for n in range(0, 4000, 2)] + [("c", day(5), None)]
+    days = [("guest", day(n)) for n in range(4010)] * 2 + [("c", day(4)), ("c", day(5)), ("c", day(900)), ("unknown", day(1))]
+    held = core.versions_in_force(spark.createDataFrame(days, "customer_id string, day date"),
+                                  spark.createDataFrame(history, "customer_id string, start_dt date, end_dt date"))
+    assert "BroadcastNestedLoopJoin" not in held._jdf.queryExecution().executedPlan().toString()
+    expected = {("guest", day(n), day(min(n - n % 2, 3998))) for n in range(4010)} | {("c", day(5), day(5)), ("c", day(900), day(5))}
+    assert sorted(map(tuple, held.collect())) == sorted(expected)

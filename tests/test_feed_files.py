@@ -1,5 +1,5 @@
 from martforge.schemas import OFFLINE_COLUMNS, ONLINE_COLUMNS
-from martforge.sources.feed_files import scan_feed_lines
+from martforge.sources.feed_files import assemble_records, numbered_lines, record_faults, scan_feed_lines
 
 ONLINE = "online_web_store_test.csv"
 OFFLINE = "offline_legacy_erp_test.csv"
@@ -54,11 +54,11 @@ def test_carriage_returns_belong_to_line_ends(spark):
 def test_copies_of_a_line_count_once_and_bad_quotes_are_set_aside(spark):
     header = ";".join(ONLINE_COLUMNS)
     good = _online_line("7")
-    broken = _online_line("8", 'ab"c')
-    df = _lines(spark, ONLINE, [header, good, broken]).unionByName(_lines(spark, ONLINE, [header, good]))
+    broken, unclosed = _online_line("8", 'a"b"c'), _online_line("9", 'ab"c')
+    df = _lines(spark, ONLINE, [header, good, broken, unclosed]).unionByName(_lines(spark, ONLINE, [header, good]))
     records, bad = scan_feed_lines(df)
     assert [r["row_id"] for r in records.collect()] == ["7"]
-    assert [r["reason"] for r in bad.collect()] == ["bad_quoting"]
+    assert sorted((r["record_no"], r["reason"]) for r in bad.collect()) == [(2, "bad_quoting"), (3, "unclosed_quote")]
 
 
 def test_real_delta_files(spark, small):
@@ -71,3 +71,14 @@ def test_real_delta_files(spark, small):
     for row in per_file:
         total = records.where(records.file_name == row[0]).count() + bad.where(bad.file_name == row[0]).count()
         assert row[1] <= total
+
+
+def test_an_unclosed_quote_costs_no_long_text(spark):
+    header = ";".join(ONLINE_COLUMNS)
+    lines = [header, _online_line("1"), _online_line("2", '12" shelf'), *[_online_line(str(k)) for k in range(3, 20_000)]]
+    table = _lines(spark, ONLINE, lines).unionByName(_lines(spark, "other.csv", lines[:5]))
+    records, bad = scan_feed_lines(table)
+    assert [r["row_id"] for r in records.collect()] == ["1"]
+    assert {tuple(r) for r in bad.collect()} == {(ONLINE, 2, 3, len(lines), "unclosed_quote"), ("other.csv", None, 1, 5, "unknown_file")}
+    numbered = numbered_lines(table)
+    assert assemble_records(numbered, record_faults(numbered)).agg({"last_line": "max"}).first()[0] == 2
