@@ -8,10 +8,10 @@ the smallest total wins.  Narrow wins are flagged as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,26 @@ UNKNOWN = "und"
 #: A language's dictionary: at most so many texts, and so many bytes in all.
 SAMPLE_TEXTS, DICTIONARY_BYTES = 400, 110_000
 BLOCK_BYTES = 2048
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_PIECES = 4
 
 
 def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary for each value of ``lang`` in the rows ``text``, ``lang``.
 
-    Takes ``texts`` rows of each language, chosen by a hash of their text, and
-    an equal share of the dictionary from the start of each.  Rows without
-    text, letters or language teach nothing.
+    Takes ``texts`` rows of each language, or all where it has fewer, chosen by a
+    hash.  They share the dictionary equally; each gives pieces from all over its
+    text.  Rows without text, letters or language teach nothing.
     """
-    share = max(1, size // texts)
-    piece = F.lower(F.substring("text", 1, share))
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", piece.alias("piece")).where(
-        F.col("piece").rlike(r"\p{L}")).withColumn("turn", F.xxhash64("piece"))
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    known = rows.groupBy("lang").agg(F.greatest(F.lit(1), F.least(F.lit(texts), F.approx_count_distinct("text"))).alias("known"))
+    share = F.greatest(F.floor(F.lit(size) / F.col("known")), F.lit(_PIECES)).cast("int")
+    width = F.floor(share / _PIECES).cast("int")
+    gap = (F.char_length("text") - width) / (_PIECES - 1)
+    pieces = F.concat_ws(" ", *[F.substring(F.col("text"), (F.floor(gap * k) + 1).cast("int"), width) for k in range(_PIECES)])
+    piece = F.lower(F.when(F.char_length("text") <= share, F.col("text")).otherwise(pieces))
+    rows = rows.join(known, "lang").select("lang", piece.alias("piece")).where(F.col("piece").rlike(r"\p{L}")).withColumn(
+        "turn", F.xxhash64("piece"))
     # First in 64 parts, so that no task gets all texts of a common language.
     for part in ("lang, pmod(turn, 64)", "lang"):
         place = F.expr(f"row_number() OVER (PARTITION BY {part} ORDER BY turn, piece)")

@@ -199,7 +199,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, per_block: int = 500) ->
     classes = checkpoint(sketched.where("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"), "classes")
     placed = classes.select("node", F.explode("bands").alias("bucket"))
     hubs = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    placed = checkpoint(placed.join(hubs, "bucket"), "buckets")
+    hubs = checkpoint(hubs.withColumn("about", F.struct("hub", "size")), "hubs")
+    # Large buckets are looked up apart, so that no task gets all classes of one.
+    placed = checkpoint(lookup_key(placed, hubs, ["bucket"], "about", "size").where("about IS NOT NULL").select(
+        "bucket", "node", "about.*"), "buckets")
     wanted = classes.join(placed.select("node").distinct(), "node").select("node", "doc_id", "text_key")
     texts = docs.select("doc_id", _crc("text").alias("text_key"), "text")
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
@@ -274,8 +277,10 @@ def _bridges(placed: DataFrame, groups: DataFrame, texts: DataFrame, percent: in
     largest = sizes.groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"),
         F.ceil(F.sum("n") / per_block).alias("blocks"),
-        F.ceil((F.sum("n") - F.max("n")) / per_block).alias("probe_blocks")).where("groups > 1")
-    apart = grouped.join(largest, "bucket")
+        F.ceil((F.sum("n") - F.max("n")) / per_block).alias("probe_blocks"), F.sum("n").alias("rows")).where("groups > 1")
+    largest = checkpoint(largest.withColumn("about", F.struct("largest", "blocks", "probe_blocks")), "mixed-buckets")
+    apart = lookup_key(grouped, largest, ["bucket"], "about", "rows").where("about IS NOT NULL").select(
+        "bucket", "node", "component", "about.*")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     own_probe = F.pmod(F.xxhash64("node"), F.col("probe_blocks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

@@ -133,7 +133,8 @@ class MergeList:
         return self.in_view(word) if len(word) <= self.lookahead else self.streamed(word)
 
     def streamed(self, word: str) -> Iterator[str]:
-        last: list[tuple[str, int]] = [("", 0)]
+        # The last token of each beginning of the word that is still in view.
+        last: dict[int, tuple[str, int]] = {0: ("", 0)}
         emitted, tokens, known, sizes = 0, self.tokens, self.known, self.sizes.get
         for end in range(1, len(word) + 1):
             mark = self.word_end if end == len(word) else ""
@@ -143,7 +144,7 @@ class MergeList:
                 token = word[start:end] + mark if start >= 0 else ""
                 if token in tokens and (start == 0 or known.get((last[start][0], token)) or
                                         self.apart(last[start][0], token)):
-                    last.append((token, start))
+                    last[end] = token, start
                     break
             else:
                 raise ValueError(f"no token ends at {word[:end]!r}")
@@ -155,12 +156,13 @@ class MergeList:
                     places.add(max(emitted, last[latest][1]))
                 stable = places.pop()
                 yield from self._between(last, emitted, stable)
-                last[emitted + 1:stable] = [None] * (stable - emitted - 1)
+                for place in range(emitted, stable):
+                    last.pop(place, None)
                 emitted = stable
         yield from self._between(last, emitted, len(word))
 
     @staticmethod
-    def _between(last: list[tuple[str, int]], start: int, end: int) -> list[str]:
+    def _between(last: dict[int, tuple[str, int]], start: int, end: int) -> list[str]:
         out = []
         while end > start:
             token, end = last[end]

@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier on character n-grams.
 
-Features are the distinct runs of 4 to 6 bytes of the lower-cased text, hashed
-into a fixed table.  Each is scaled by its naive Bayes log-count ratio (how
+Features are the distinct runs of 4 to 6 characters of the lower-cased text,
+hashed into a fixed table.  Each is scaled by its naive Bayes log-count ratio (how
 much more often toxic texts have it), and logistic regression weighs the
 scaled features.
 """
@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.common import row_blocks, text_bytes
-from martforge.llm.fingerprints import Fingerprints
+from martforge.llm.fingerprints import Fingerprints, mixed
 
 SIZES = (4, 5, 6)
 TABLE_BITS = 20
 #: Texts of each class that the classifier learns from at most.
 SAMPLE_TEXTS = 3000
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 class Features:
@@ -32,10 +30,13 @@ class Features:
     def __init__(self) -> None:
         self.seen = np.zeros(1 << TABLE_BITS, np.int32)
 
-    def of(self, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All features of a block of texts, and where each text's begin and end."""
-        prints = Fingerprints(_LOWER[raw])
-        runs = [(prints.runs(n) >> np.uint64(64 - TABLE_BITS)).astype(np.int32) if len(raw) >= n else
+        lowered = [(t or "").lower() for t in texts.to_pylist()]
+        codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
+        bounds = np.append(0, np.cumsum([len(t) for t in lowered]))
+        prints = Fingerprints(mixed(codes.astype(np.uint64) + np.uint64(1)))
+        runs = [(prints.runs(n) >> np.uint64(64 - TABLE_BITS)).astype(np.int32) if len(codes) >= n else
                 np.zeros(0, np.int32) for n in SIZES]
         found, ends = [], [0]
         for low, high in zip(bounds[:-1], bounds[1:]):
@@ -48,8 +49,8 @@ class Features:
         return np.concatenate(found), np.array(ends)
 
 
-def fit(texts: list[str], toxic: np.ndarray, prior: float, strength: float = 1e-3, steps: int = 400) -> np.ndarray:
-    """Weights of all features, and the intercept as the last value.
+def fit(each: list[np.ndarray], toxic: np.ndarray, prior: float, strength: float = 1e-3, steps: int = 400) -> np.ndarray:
+    """Weights of all features, and the intercept as the last value, from the features of each text.
 
     ``prior`` is the share of toxic texts that scores shall be calibrated to,
     whatever their share in the sample.
@@ -58,8 +59,6 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, strength: float = 1e-
     if not len(toxic) or toxic.all() or not toxic.any():
         odds = np.clip(prior, 0.001, 0.999)
         return np.append(np.zeros(size), np.log(odds / (1 - odds))).astype(np.float32)
-    find = Features()
-    each = [find.of(*text_bytes(pa.array([t])))[0] for t in texts]
     counts = np.zeros((2, size))
     for own, label in zip(each, toxic):
         counts[label][own] += 1
@@ -87,6 +86,19 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, strength: float = 1e-
     return weights
 
 
+def _blocks(find: Features, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first, last in row_blocks(text_bytes(texts)[1]):
+        yield find.of(texts.slice(first, last - first))
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each labelled text's features: at most one for each place of the table, however long the text is."""
+    find = Features()
+    for batch in batches:
+        own = [found[low:high].tobytes() for found, ends in _blocks(find, batch["text"]) for low, high in zip(ends, ends[1:])]
+        yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"].cast(pa.int32()), "features": pa.array(own, pa.binary())})
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS) -> np.ndarray:
     """Fits the classifier on up to ``texts`` documents of each class, chosen by a hash of their id.
 
@@ -99,9 +111,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS
         known.where("toxic = 0").orderBy(order, "doc_id").limit(texts))
     # The chosen ids are at most two times ``texts`` rows.
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(
-        "doc_id", "text").select("text", "toxic").toArrow()
+        "doc_id", "text").select("text", "toxic").mapInArrow(_features, "toxic int, features binary").toArrow()
     prior = shares.get(1, 0) / max(1, sum(shares.values()))
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.int64), prior)
+    return fit([np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()], rows["toxic"].to_numpy().astype(np.int64), prior)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -115,11 +127,8 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, table = Features(), shared.value
         for batch in batches:
-            raw, bounds = text_bytes(batch["text"])
             scores = []
-            for first, last in row_blocks(bounds):
-                at = bounds[first:last + 1]
-                found, ends = find.of(raw[at[0]:at[-1]], at - at[0])
+            for found, ends in _blocks(find, batch["text"]):
                 sums = np.append(0, np.cumsum(table[found], dtype=np.float64))
                 scores.append(1 / (1 + np.exp(-np.clip(sums[ends[1:]] - sums[ends[:-1]] + table[-1], -30, 30))))
             yield pa.RecordBatch.from_pydict(

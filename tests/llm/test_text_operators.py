@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -73,6 +74,38 @@ def test_tokens_equal_the_library(spark):
     assert encode_and_decode(docs.limit(0), description).count() == 0
 
 
+def test_long_words_are_read_in_constant_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        merges = Tokenizer(file.read()).merges
+    rng = random.Random(9)
+    peaks = []
+    for size in (20_000, 200_000):
+        word = "".join(rng.choice("etaoins") for _ in range(size))
+        # A first reading fills the tables of known pairs, which have a bound of their own.
+        assert "".join(merges.streamed(word)) == word + merges.word_end
+        tracemalloc.start()
+        length = sum(len(token) for token in merges.streamed(word))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert length == size + len(merges.word_end)
+    assert peaks[1] < 1.5 * peaks[0] < 300_000
+
+
+def test_only_letters_have_a_language(spark):
+    known = {"aa": b"the thing " * 50, "bb": b"que los aros " * 50}
+    texts = spark.createDataFrame([(t,) for t in ["½ ² ①", "12", "_", "é", "数据"]], "text string")
+    found = {r.text: r.language.lang_pred for r in identify_language(texts, known).collect()}
+    assert [t for t, lang in found.items() if lang == "und"] == ["½ ² ①", "12", "_"]
+
+
+def test_few_long_texts_fill_a_dictionary(spark):
+    rows = [("aa", " ".join(f"w{k}x{j}" for j in range(3000))) for k in range(5)] + [("bb", "short text")]
+    known = learn_languages(spark.createDataFrame(rows, "lang string, text string"), texts=100, size=20_000)
+    assert 18_000 <= len(known["aa"]) <= 20_000 and known["bb"] == b"short text"
+    assert b"x0 " in known["aa"] and b"x2999" in known["aa"]
+
+
 def test_bytes_decode_to_the_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         own = Tokenizer(file.read().replace('"pre_tokenizer":', '"unused":', 1).replace(
