@@ -113,7 +113,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(
         "doc_id", "text").select("text", "toxic").mapInArrow(_features, "toxic int, features binary").toArrow()
     prior = shares.get(1, 0) / max(1, sum(shares.values()))
-    return fit([np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()], rows["toxic"].to_numpy().astype(np.int64), prior)
+    # Views of what arrived, not copies.
+    return fit([np.frombuffer(f.as_buffer(), np.int32) for f in rows["features"]], rows["toxic"].to_numpy().astype(np.int64), prior)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
