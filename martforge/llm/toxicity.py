@@ -91,14 +91,6 @@ def _blocks(find: Features, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
         yield find.of(texts.slice(first, last - first))
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text's features: at most one for each place of the table, however long the text is."""
-    find = Features()
-    for batch in batches:
-        own = [found[low:high].tobytes() for found, ends in _blocks(find, batch["text"]) for low, high in zip(ends, ends[1:])]
-        yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"].cast(pa.int32()), "features": pa.array(own, pa.binary())})
-
-
 def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS) -> np.ndarray:
     """Fits the classifier on up to ``texts`` documents of each class, chosen by a hash of their id.
 
@@ -111,10 +103,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS
         known.where("toxic = 0").orderBy(order, "doc_id").limit(texts))
     # The chosen ids are at most two times ``texts`` rows.
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(
-        "doc_id", "text").select("text", "toxic").mapInArrow(_features, "toxic int, features binary").toArrow()
+        "doc_id", "text").select("text", "toxic").toArrow()
     prior = shares.get(1, 0) / max(1, sum(shares.values()))
-    # Views of what arrived, not copies.
-    return fit([np.frombuffer(f.as_buffer(), np.int32) for f in rows["features"]], rows["toxic"].to_numpy().astype(np.int64), prior)
+    find = Features()
+    return fit([find.of(pa.array([t]))[0] for t in rows["text"].to_pylist()], rows["toxic"].to_numpy().astype(np.int64), prior)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
