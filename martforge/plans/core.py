@@ -16,7 +16,7 @@ staging union, so "first" always means the smallest ``src_no``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -149,22 +149,22 @@ def subcategory_members(products: DataFrame) -> DataFrame:
 STORE_PLACE = ["store_city", "store_state", "store_country"]
 
 
-def core_stores(valid: DataFrame, geo: DataFrame, unbound: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def core_stores(valid: DataFrame, geo: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Stores bound to their city and that city's NULL-postal address.
 
     Returns (stores, added addresses).  A city matches when its name, its
     state's name and its country's name equal the store's; with no match or
     several, city and address are NULL.  Missing NULL-postal addresses are
-    added after the existing address members.  ``unbound`` holds stores of
-    earlier batches that had no match yet; they are tried again.
+    added after the existing address members.  ``known`` holds stores of
+    earlier batches; they keep their values and are bound anew.
     """
     rows = valid.where((F.col("feed") == "offline") & F.col("store_id").isNotNull())
     stores = first_per_key(rows, ["store_id"], "src_no",
                            ["store_type", "store_phone", *STORE_PLACE])
-    if unbound is not None:
+    if known is not None:
         columns = ["store_id", "store_type", "store_phone", *STORE_PLACE]
-        stores = unbound.select(*columns).unionByName(
-            stores.select(*columns).join(unbound.select("store_id"), "store_id", "left_anti"))
+        stores = known.select(*columns).unionByName(
+            stores.select(*columns).join(known.select("store_id"), "store_id", "left_anti"))
     cities = (geo.where(F.col("level") == "city")
               .select(F.col("geo_city").alias("store_city"), F.col("geo_state").alias("store_state"),
                       F.col("geo_country").alias("store_country"), *[F.col(c) for c in ("geo_market", "geo_region")],
@@ -411,27 +411,43 @@ def bind_orders(headers: DataFrame, geo: DataFrame, day_map: DataFrame, history:
                         F.col("feed").alias("source_system"))
 
 
-def order_items(valid: DataFrame, products: DataFrame, start: int = 1) -> DataFrame:
-    """One item per validly dated line whose product is stored, numbered by source order."""
-    dated = valid.where(F.col("order_date").isNotNull()).select(
+def item_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with ``_stored``: true where their product is stored, else NULL."""
+    # Best sellers carry large shares of the lines, so the lookup splits hot
+    # products from the rest.
+    stored = (products.select("product_id", F.lit(True).alias("_stored"))
+              .join(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows")), "product_id"))
+    return lookup_key(lines, stored, ["product_id"], "_stored", count_col="_rows")
+
+
+def dated_lines(valid: DataFrame) -> DataFrame:
+    return valid.where(F.col("order_date").isNotNull()).select(
         "src_no", "order_id", "product_id", "quantity", F.col("sales").alias("sales_amount"), "discount", "profit",
         "shipping_cost")
-    # Keep lines whose product is stored.  Best sellers carry large shares of
-    # the lines, so the lookup splits hot products from the rest.
-    stored = (products.select("product_id", F.lit(True).alias("_stored"))
-              .join(dated.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows")), "product_id"))
-    kept = lookup_key(dated, stored, ["product_id"], "_stored", count_col="_rows").where(
-        F.col("_stored")).drop("_stored")
-    numbered = assign_dense_keys(kept, ["src_no"], "order_item_id", start=start)
+
+
+def number_items(found: DataFrame, start: int = 1) -> DataFrame:
+    """Items from the lines whose product is stored, numbered by source order."""
+    numbered = assign_dense_keys(found.where(F.col("_stored")).drop("_stored"), ["src_no"], "order_item_id", start=start)
     return numbered.select("order_item_id", "order_id", "product_id", "quantity", "sales_amount", "discount",
                            "profit", "shipping_cost")
 
 
+def order_items(valid: DataFrame, products: DataFrame) -> DataFrame:
+    """One item per validly dated line whose product is stored, numbered by source order."""
+    return number_items(item_lines(dated_lines(valid), products))
+
+
 # -- the whole layer -----------------------------------------------------------------
 
 @dataclass
 class CoreLayer:
-    """The normalized layer's working state and its fourteen tables."""
+    """What one batch writes of the normalized layer.
+
+    A first batch writes all of it.  A later one writes the new members, cashiers,
+    orders and items, all stores, and the products and customer versions of
+    the key buckets that it touches.
+    """
 
     geo: DataFrame
     products_h: DataFrame
@@ -439,17 +455,20 @@ class CoreLayer:
     stores: DataFrame
     cashiers: DataFrame
     products: DataFrame
-    history: History
+    customers: DataFrame
     orders: DataFrame
     items: DataFrame
+    waiting: DataFrame
+
+    def working_tables(self) -> dict[str, DataFrame]:
+        """What later batches need besides the published tables.
 
-    def materialized(self) -> "CoreLayer":
-        """The same layer with every table stored, so later batches start from stored state."""
-        return CoreLayer(self.geo, self.products_h, checkpoint(self.store_addresses, "core-addresses"),
-                         checkpoint(self.stores, "core-stores"), checkpoint(self.cashiers, "core-cashiers"),
-                         self.products, History(checkpoint(self.history.active, "core-active"),
-                                                checkpoint(self.history.closed, "core-closed")),
-                         checkpoint(self.orders, "core-orders"), self.items)
+        These are the members with their paths, the stores with the places they
+        name, and the lines whose product is not stored yet.
+        """
+        return {"core_places": self.geo.unionByName(self.store_addresses.select(*self.geo.columns)),
+                "core_product_members": self.products_h, "core_store_places": self.stores,
+                "core_waiting_lines": self.waiting}
 
     def tables(self, load_ts: str) -> dict[str, DataFrame]:
         ts = F.lit(load_ts).cast("timestamp_ntz")
@@ -479,9 +498,9 @@ class CoreLayer:
                                                       F.col("name").alias("subcategory_name"),
                                                       F.col("parent_id").alias("category_id"), ts.alias("ta_insert_dt"))
         out["ce_products"] = self.products
-        out["ce_customers_scd"] = self.history.all().withColumn("ta_insert_dt", ts)
+        out["ce_customers_scd"] = self.customers
         out["ce_stores"] = self.stores.select("store_id", "store_type", "address_id", "store_phone", "source_system",
-                                              ts.alias("ta_insert_dt"))
+                                              "ta_insert_dt")
         out["ce_cashiers"] = self.cashiers
         out["ce_orders"] = self.orders.select(
             "order_id", "customer_surr_id", "order_date", "ship_date", "channel", "store_id", "cashier_id",
@@ -492,6 +511,7 @@ class CoreLayer:
 
 def build_core(valid: DataFrame, load_ts: str) -> CoreLayer:
     """Every core table from one snapshot of valid rows (a single batch)."""
+    stamp = F.lit(load_ts).cast("timestamp_ntz")
     geo = geo_hierarchy(valid)
     products_h = product_hierarchy(valid)
     stores, added = core_stores(valid, geo)
@@ -499,43 +519,49 @@ def build_core(valid: DataFrame, load_ts: str) -> CoreLayer:
     products = checkpoint(merge_products(None, product_batch(dated, subcategory_members(products_h)), load_ts))
     history, day_map = build_history(valid)
     orders = bind_orders(order_headers(valid), geo, day_map, history.all())
-    items = order_items(valid, products)
-    return CoreLayer(geo, products_h, added, stores, core_cashiers(valid, load_ts), products, history,
-                     orders, items).materialized()
+    lines = checkpoint(item_lines(dated_lines(valid), products), "core-lines")
+    return CoreLayer(geo, products_h, added, checkpoint(stores.withColumn("ta_insert_dt", stamp), "core-stores"),
+                     core_cashiers(valid, load_ts), products, history.all().withColumn("ta_insert_dt", stamp), orders,
+                     number_items(lines), lines.where("_stored IS NULL").drop("_stored"))
 
 
-def refresh_core(layer: CoreLayer, batch: DataFrame, load_ts: str) -> CoreLayer:
-    """Apply a new batch of valid rows; existing keys never change.
+def refresh_core(read: Callable[[str], DataFrame], products: DataFrame, customers: DataFrame, batch: DataFrame,
+                 load_ts: str) -> CoreLayer:
+    """What a new batch of valid rows changes in the layer that ``read`` reads.
 
-    Hierarchy members, stores, cashiers and orders new to the batch are
-    added with keys above the current maxima; products are merged (type 1);
-    customer history is extended (type 2); items are appended.
+    ``products`` and ``customers`` are the stored rows of at least those products and
+    customers that the batch names; they come back merged.  Existing keys never
+    change; new ones continue above the largest.  Of the orders and items stored
+    so far only the key columns are read.
     """
-    # Store-added addresses count as existing members so that new address ids
-    # start above them; they carry no first row and are split off again.
-    places = geo_hierarchy(batch, existing=layer.geo.unionByName(layer.store_addresses.select(*layer.geo.columns)))
-    geo = places.where(F.col("first_src").isNotNull())
-    products_h = product_hierarchy(batch, existing=layer.products_h)
-    stores_all, added_all = core_stores(batch, places, layer.stores.where(F.col("address_id").isNull()))
-    new_stores = stores_all.join(layer.stores.select("store_id"), "store_id", "left_anti")
-    # A known store without address is bound once its city appears.
-    found = stores_all.select("store_id", F.col("address_id").alias("_found"))
-    known = layer.stores.join(found, "store_id", "left").withColumn("address_id", F.coalesce("address_id", "_found"))
-    stores = known.select(*layer.stores.columns).unionByName(new_stores)
-    used = stores.select(F.col("address_id").alias("member_id"))
-    added = layer.store_addresses.unionByName(added_all.join(used, "member_id", "left_semi").select(
-        *layer.store_addresses.columns))
-    new_cashiers = core_cashiers(batch, load_ts).join(layer.cashiers.select("cashier_id"), "cashier_id", "left_anti")
-    cashiers = layer.cashiers.unionByName(new_cashiers)
+    stamp = F.lit(load_ts).cast("timestamp_ntz")
+    known_places, known_members, known_stores = map(read, ("core_places", "core_product_members", "core_store_places"))
+    member = ["level", "member_id"]
+    places = geo_hierarchy(batch, existing=known_places)
+    members = product_hierarchy(batch, existing=known_members)
+    # New places can settle or unsettle which city a known store lies in.
+    found, added = core_stores(batch, places, known_stores)
+    stores = checkpoint(found.join(known_stores.select("store_id", "ta_insert_dt"), "store_id", "left").withColumn(
+        "ta_insert_dt", F.coalesce("ta_insert_dt", stamp)), "core-stores")
+    cashiers = core_cashiers(batch, load_ts).join(read("ce_cashiers").select("cashier_id"), "cashier_id", "left_anti")
     dated = batch.where(F.col("order_date").isNotNull())
-    products = checkpoint(merge_products(layer.products, product_batch(dated, subcategory_members(products_h)),
-                                         load_ts))
-    days = customer_days(batch)
-    numbers = customer_numbers(days)
-    history, _ = apply_days(layer.history, days, numbers, max_key(layer.history) + 1)
-    day_map = versions_in_force(days, history.all())
-    headers = order_headers(batch).join(layer.orders.select("order_id"), "order_id", "left_anti")
-    orders = layer.orders.unionByName(bind_orders(headers, places, day_map, history.all()))
-    top_item = layer.items.agg(F.max("order_item_id").alias("m")).first()["m"] or 0
-    items = checkpoint(layer.items.unionByName(order_items(batch, products, start=top_item + 1)), "core-items")
-    return CoreLayer(geo, products_h, added, stores, cashiers, products, history, orders, items).materialized()
+    merged = checkpoint(merge_products(products, product_batch(dated, subcategory_members(members)), load_ts))
+
+    days = checkpoint(customer_days(batch), "core-days")
+    top = read("ce_customers_scd").agg(F.max("customer_surr_id")).first()[0] or 0
+    before = History(customers.where("is_active").select(*HISTORY_COLUMNS), customers.where("NOT is_active").select(*HISTORY_COLUMNS))
+    history, _ = apply_days(before, days, customer_numbers(days), top + 1)
+    versions = checkpoint(history.all().join(customers.select("customer_surr_id", "ta_insert_dt"), "customer_surr_id", "left").withColumn(
+        "ta_insert_dt", F.coalesce("ta_insert_dt", stamp)), "core-customers")
+
+    headers = checkpoint(order_headers(batch), "core-headers")
+    # The stored orders meet the batch first, which Spark broadcasts while it is small.
+    seen = read("ce_orders").select("order_id").join(headers.select("order_id"), "order_id", "left_semi")
+    orders = bind_orders(headers.join(seen, "order_id", "left_anti"), places, versions_in_force(days, versions), versions)
+    waiting = read("core_waiting_lines")
+    lines = checkpoint(item_lines(waiting.unionByName(dated_lines(batch)), merged), "core-lines")
+    top_item = read("ce_order_items").agg(F.max("order_item_id")).first()[0] or 0
+    return CoreLayer(places.join(known_places.select(*member), member, "left_anti").select(*places.columns),
+                     members.join(known_members.select(*member), member, "left_anti").select(*members.columns),
+                     added, stores, cashiers, merged, versions, orders, number_items(lines, top_item + 1),
+                     lines.where("_stored IS NULL").drop("_stored"))

@@ -18,8 +18,10 @@ from martforge.plans.core import CoreLayer, build_core, refresh_core
 from martforge.plans.mart import Mart
 from martforge.plans.prepare import StagedRows, number_rows
 from martforge.plans.staging import load_writers
-from martforge.plans.storage import Catalog, PublishError, read_paths, write_fact
+from martforge.plans.storage import (ROWS_PER_FILE, Catalog, PublishError, bucket_of, by_bucket, read_paths, write_buckets,
+                                     write_fact)
 from martforge.schemas import CORE_TABLES, FEED_NAMES, MART_TABLES, staged_schema
+from martforge.session import new_run_id
 from martforge.sources.staging_store import load_id_for, staged_name
 
 MART_KEYS = {"dim_date": ["date_id"], "dim_product": ["product_surr_id"], "dim_customer": ["customer_surr_id"],
@@ -182,26 +184,78 @@ def history_overlaps(history: DataFrame) -> DataFrame:
 
 
 def validate_core(catalog: Catalog, build: str) -> None:
+    """Raise PublishError if keys repeat, references dangle or customer versions overlap.
+
+    Rows are checked as far as this build wrote them, against whole tables.
+    """
     read = {name: catalog.read(name, build) for name in CORE_TABLES}
+    own = {}
+    for name in CORE_TABLES:
+        written = [path for path in catalog.paths(name, build) if f"/build={build}" in path]
+        own[name] = read_paths(catalog.spark, written) if written else read[name].limit(0)
     problems = {
-        "duplicate or missing key": checks.key_violations({n: (read[n], k) for n, k in CORE_KEYS.items()}),
+        "duplicate or missing key": checks.key_violations({n: (own[n], k) for n, k in CORE_KEYS.items()}),
         "orphan reference": checks.orphan_references(
-            [(f"{child}.{col}", read[child], col, read[parent], key) for child, col, parent, key in CORE_REFERENCES]),
-        "overlapping customer versions": history_overlaps(read["ce_customers_scd"]),
+            [(f"{child}.{col}", own[child], col, read[parent], key) for child, col, parent, key in CORE_REFERENCES]),
+        "overlapping customer versions": history_overlaps(own["ce_customers_scd"]),
     }
     bad = _first_problem(problems)
     if bad:
         raise PublishError(f"build {build} refused: {bad}")
 
 
-def publish_core(layer: CoreLayer, catalog: Catalog, load_ts: str) -> str:
-    tables = layer.tables(load_ts)
-    writers = {name: _writer(tables[name]) for name in CORE_TABLES}
-    return catalog.publish(writers, validate=lambda build: validate_core(catalog, build))
+#: Tables whose rows change with later batches, and the key that deals them into buckets.
+CORE_BUCKETS = {"ce_products": "product_id", "ce_customers_scd": "customer_id"}
+#: Small tables that every batch writes anew: all stores, and lines that wait for their product.
+CORE_REPLACED = ["ce_stores", "core_store_places", "core_waiting_lines"]
+
+
+def _publish_core(layer: CoreLayer, catalog: Catalog, load_ts: str, build: str, buckets: dict[str, int],
+                  kept: dict[str, dict[int, str]] | None = None) -> str:
+    """Commit what a batch changes; ``kept`` holds the bucket folders of the layer that it adds to, if any."""
+    tables = layer.tables(load_ts) | layer.working_tables()
+    layout = catalog.spark.createDataFrame(list(buckets.items()), "table_name string, buckets int")
+    paths = {name: [*((kept or {}).get(name, {}) | write_buckets(
+        tables.pop(name), key, buckets[name], catalog.data_path(name, build))).values()] for name, key in CORE_BUCKETS.items()}
+    writers = {name: _writer(df) for name, df in tables.items()}
+    added = [name for name in writers if name not in CORE_REPLACED] if kept is not None else []
+    if kept is None:
+        writers["core_buckets"] = _writer(layout.coalesce(1))
+    return catalog.publish(writers, lambda b: validate_core(catalog, b), build, added=added, paths=paths)
+
 
+def build_core_layer(valid: DataFrame, catalog: Catalog, load_ts: str, rows_per_bucket: int = ROWS_PER_FILE) -> str:
+    """Build the normalized layer from all valid rows, in place of what the catalog holds.
+
+    Products and customer versions are dealt into buckets of about ``rows_per_bucket``
+    rows by their key, so that later batches can rewrite some of them.
+    """
+    layer = build_core(valid, load_ts)
+    buckets = {"ce_products": layer.products, "ce_customers_scd": layer.customers}
+    return _publish_core(layer, catalog, load_ts, new_run_id(),
+                         {name: max(1, -(-df.count() // rows_per_bucket)) for name, df in buckets.items()})
 
-def build_core_layer(valid: DataFrame, catalog: Catalog, load_ts: str) -> str:
-    return publish_core(build_core(valid, load_ts), catalog, load_ts)
 
+def refresh_core_layer(valid: DataFrame, catalog: Catalog, load_ts: str) -> str:
+    """Bring a new batch of valid rows into the published layer without rebuilding it.
 
-__all__ = ["build_mart", "build_core_layer", "published_counts", "refresh_core", "publish_core"]
+    New members, cashiers, orders and items are added in files of their own.  Of
+    products and customer versions only the buckets that the batch touches are
+    written anew.  All other files stay as they are.  A batch is known by its
+    load time and applied once; a stopped refresh leaves the layer as it was.
+    """
+    build = f"{load_id_for(load_ts)}-core"
+    if catalog.has(build):
+        return build
+    spark, stored = catalog.spark, catalog.tables()
+    buckets = {r["table_name"]: r["buckets"] for r in catalog.read("core_buckets").collect()}
+    folders = {name: by_bucket(stored[name]) for name in CORE_BUCKETS}
+    dated = valid.where("order_date IS NOT NULL")
+    touched = {}
+    for name, key in CORE_BUCKETS.items():
+        # At most one row for each bucket.
+        hit = {r["bucket"] for r in dated.select(bucket_of(key, buckets[name]).alias("bucket")).distinct().collect()}
+        paths = [path for bucket, path in folders[name].items() if bucket in hit]
+        touched[name] = read_paths(spark, paths) if paths else catalog.read(name).limit(0)
+    layer = refresh_core(catalog.pinned(), touched["ce_products"], touched["ce_customers_scd"], valid, load_ts)
+    return _publish_core(layer, catalog, load_ts, build, buckets, folders)

@@ -165,7 +165,30 @@ def read_paths(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     bases = {path.rsplit("/", 1)[0] for path in paths}
     if len(bases) > 1:
         return spark.read.parquet(*paths)
-    return spark.read.option("basePath", *bases).parquet(*paths).drop("build")
+    return spark.read.option("basePath", *bases).parquet(*paths).drop("build", "bucket")
+
+
+# -- tables in key buckets ---------------------------------------------------
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, key: str, buckets: int, path: str) -> dict[int, str]:
+    """Write rows into one folder for each bucket of their key; the folders by bucket.
+
+    A table without rows gets one empty file, in bucket -1, that tells its columns.
+    """
+    placed = df.withColumn("bucket", bucket_of(key, buckets))
+    placed.repartitionById(buckets, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    found = [r["bucket"] for r in df.sparkSession.read.schema(placed.schema).parquet(path).select("bucket").distinct().collect()]
+    if not found:
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").parquet(join_path(path, "bucket=-1"))
+    return {b: join_path(path, f"bucket={b}") for b in found or [-1]}
+
+
+def by_bucket(paths: Sequence[str]) -> dict[int, str]:
+    return {int(path.rsplit("=", 1)[1]): path for path in paths}
 
 
 def scan_date_range(spark: SparkSession, path: str | Sequence[str], lo: int, hi: int) -> DataFrame:

@@ -673,15 +673,14 @@ def build_core_layer(spark: SparkSession, folder: str, load_ts: str = DEFAULT_LO
 def refresh_core_incremental(spark: SparkSession, folder: str, ts1: str = "2025-01-01 00:00:00",
                              ts2: str = DEFAULT_LOAD_TS) -> DataFrame:
     """Core layer built from sales before 2025, then refreshed with the later ones."""
-    from martforge.plans import core, publish
+    from martforge.plans import publish
+    from martforge.plans.core import BATCH_SPLIT
     from martforge.schemas import CORE_TABLES
     valid = staged_rows(spark, folder).valid()
     dated = valid.where(F.col("order_date").isNotNull())
     catalog = _catalog(spark, "core_incremental")
-    layer = core.build_core(dated.where(F.col("order_date") < core.BATCH_SPLIT), ts1)
-    publish.publish_core(layer, catalog, ts1)
-    layer = core.refresh_core(layer, dated.where(F.col("order_date") >= core.BATCH_SPLIT), ts2)
-    publish.publish_core(layer, catalog, ts2)
+    publish.build_core_layer(dated.where(F.col("order_date") < BATCH_SPLIT), catalog, ts1)
+    publish.refresh_core_layer(dated.where(F.col("order_date") >= BATCH_SPLIT), catalog, ts2)
     return publish.published_counts(catalog, CORE_TABLES)
 
 

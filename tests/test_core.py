@@ -44,6 +44,18 @@ def test_merge_equals_full_build_and_keeps_keys(spark, small):
     assert norm(full) == norm(merged)
     keys = [r[0] for r in merged.select("customer_surr_id").collect()]
     assert len(keys) == len(set(keys))
+    days = core.customer_days(q.staged_rows(spark, small).valid())
+    first, _ = core.apply_days(core.empty_history(spark), days.where(F.col("day") < core.BATCH_SPLIT), core.customer_numbers(days), 1)
+    key_of = lambda df: {(r["customer_id"], r["start_dt"]): r["customer_surr_id"] for r in df.collect()}
+    old, new = key_of(first.all()), key_of(merged)
+    assert old.items() <= new.items()
+    assert min(new[k] for k in new.keys() - old.keys()) > max(old.values())
+
+
+def test_monthly_replay_gives_the_full_history(spark, small):
+    cols = [c for c in core.HISTORY_COLUMNS if c != "customer_surr_id"]
+    replayed, full = q.replay_customer_history(spark, small).select(cols), q.core_customers_scd2(spark, small).select(cols)
+    assert sorted(map(str, replayed.collect())) == sorted(map(str, full.collect()))
 
 
 def test_history_laws(spark, odd):
