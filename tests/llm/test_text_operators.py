@@ -64,7 +64,7 @@ def test_tokens_equal_the_library(spark):
     for text in texts:
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
     for word in ("internationalization", "thethethe", "aaaaaaaaaaaaaaaa"):
-        assert list(own.merges.streamed(word)) == own.merges.in_view(word)
+        assert list(own.merges.encode(word)) == library.encode(word, add_special_tokens=False).tokens
     docs = odd_documents(spark)
     for row in encode_and_decode(docs, description, with_tokens=True).collect():
         ids = library.encode(ODD_TEXTS[row.doc_id] or "", add_special_tokens=False).ids
@@ -83,9 +83,9 @@ def test_long_words_are_read_in_constant_memory():
     for size in (20_000, 200_000):
         word = "".join(rng.choice("etaoins") for _ in range(size))
         # A first reading fills the tables of known pairs, which have a bound of their own.
-        assert "".join(merges.streamed(word)) == word + merges.word_end
+        assert "".join(merges.encode(word)) == word + merges.word_end
         tracemalloc.start()
-        length = sum(len(token) for token in merges.streamed(word))
+        length = sum(len(token) for token in merges.encode(word))
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
         assert length == size + len(merges.word_end)
