@@ -6,6 +6,11 @@ needs windows over a file's lines, which streaming DataFrames do not
 support, so each micro-batch is parsed as a batch DataFrame inside
 ``foreachBatch``.  The micro-batch holds whole files, so records never span
 two batches.
+
+A micro-batch takes files up to a total size, not a number of files.  Every
+batch has fixed costs (its jobs, its commit, the read of what is staged), so
+their number must follow the amount of data, however many small files it
+comes in.
 """
 
 from __future__ import annotations
@@ -20,9 +25,12 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Arriving line files, oldest first, ``files_per_batch`` per micro-batch."""
+BYTES_PER_BATCH = 256 << 20
+
+
+def line_stream(spark: SparkSession, landing_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Arriving line files, oldest first, about ``bytes_per_batch`` of them (one file at least) per micro-batch."""
     return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .option("latestFirst", "false")
             .parquet(landing_dir))
