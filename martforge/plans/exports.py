@@ -7,7 +7,7 @@ corrected after they were staged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
@@ -104,17 +104,16 @@ def changed_rows(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
     """
     cols = feed_columns(feed)
     order_cols = [c for c in FEED_COLUMNS if c in cols and c != "row_id"]
-    distinct_export = export.where(F.col("row_id").isNotNull()).select(*cols).distinct()
-    staged_rows = staged.where(F.col("row_id").isNotNull())
-    staged_distinct = staged_rows.select(*cols).distinct()
-    same = None
-    for c in cols:
-        term = distinct_export[c].eqNullSafe(staged_distinct[c])
-        same = term if same is None else same & term
-    differs = distinct_export.join(staged_distinct, same, "left_anti")
-    first = staged_rows.groupBy("row_id").agg(
-        F.min(F.struct("ta_insert_dt", *order_cols)).alias("ref"))
-    joined = differs.join(first, "row_id")
+    exported = export.select(*cols, F.lit(True).alias("_exported"), F.lit(None).cast("timestamp_ntz").alias("ta_insert_dt"))
+    loaded = staged.select(*cols, F.lit(False).alias("_exported"), "ta_insert_dt")
+    # Whole rows are shuffled once, by row_id; the steps after it keep to that partitioning.
+    rows = exported.unionByName(loaded).where(F.col("row_id").isNotNull()).repartition("row_id")
+    versions = rows.groupBy(*cols).agg(
+        F.max("_exported").alias("_exported"),
+        F.min(F.when(~F.col("_exported"), F.struct("ta_insert_dt"))).alias("_staged"))
+    baseline = F.when(F.col("_staged").isNotNull(), F.struct(F.col("_staged.ta_insert_dt").alias("ta_insert_dt"), *order_cols))
+    joined = versions.withColumn("ref", F.min(baseline).over(Window.partitionBy("row_id"))).where(
+        "_exported AND _staged IS NULL AND ref IS NOT NULL")
     changed = F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"ref.{c}")), F.lit(c)) for c in cols if c != "row_id"]))
     return joined.select(F.lit(feed).alias("feed"), "row_id", F.col("ref.ta_insert_dt").alias("staged_at"),
