@@ -85,15 +85,18 @@ def profile(export: DataFrame, feed: str) -> DataFrame:
                                                                    "distinct_values"]])
 
 
-def new_rows(export: DataFrame, staged: DataFrame) -> DataFrame:
+def new_rows(export: DataFrame, staged: DataFrame, distinct: bool = False) -> DataFrame:
     """Export rows whose row_id is not staged yet; NULL row_ids always pass.
 
     Rows without a row_id never match, so they bypass the join instead of
-    all hashing to one task.
+    all hashing to one task.  With ``distinct`` copies are removed; rows that
+    the join has shuffled by row_id aren't shuffled again for it.
     """
     staged_ids = staged.where(F.col("row_id").isNotNull()).select("row_id").distinct()
     keyed = export.where(F.col("row_id").isNotNull()).join(staged_ids, "row_id", "left_anti")
-    return export.where(F.col("row_id").isNull()).unionByName(keyed.select(*export.columns))
+    parts = export.where(F.col("row_id").isNull()), keyed.select(*export.columns)
+    unkeyed, keyed = (part.distinct() for part in parts) if distinct else parts
+    return unkeyed.unionByName(keyed)
 
 
 def changed_rows(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:

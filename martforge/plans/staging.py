@@ -27,7 +27,7 @@ class LoadInterrupted(RuntimeError):
 def new_batch(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
     """Distinct export rows with a row_id not yet staged (or NULL)."""
     cols = feed_columns(feed)
-    return new_rows(export.select(*cols), staged).distinct()
+    return new_rows(export.select(*cols), staged, distinct=True)
 
 
 def load_writers(exports: dict[str, DataFrame], store: Catalog, load_ts: str,

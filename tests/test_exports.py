@@ -1,4 +1,5 @@
 from martforge.plans.exports import changed_rows
+from martforge.plans.staging import new_batch
 from martforge.schemas import OFFLINE_COLUMNS, feed_schema, staged_schema
 
 
@@ -19,3 +20,18 @@ def test_changed_rows_shuffle_whole_rows_once(spark):
     assert sorted((r["feed"], r["row_id"], r["staged_at"].day, r["changed_columns"]) for r in found.collect()) == [
         ("offline", "2", 1, ["customer_phone"]), ("offline", "2", 1, ["customer_phone"]), ("offline", "3", 1, ["customer_phone"])]
     assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_copies_in_a_load_are_removed_without_another_shuffle(spark):
+    staged = _rows(spark, [("1", "a", 1), (None, "a", 1)], load=True)
+    export = _rows(spark, [("1", "b"), ("2", "a"), ("2", "a"), ("2", "b"), (None, "a"), (None, "a")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large staging tables
+    try:
+        found = new_batch(export, staged, "offline")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((str(r["row_id"]), r["customer_phone"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [("2", "a"), ("2", "b"), ("None", "a")]
+    assert "Exchange" not in plan.split("Union")[0]
