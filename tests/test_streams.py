@@ -1,7 +1,9 @@
+import os
+
 from martforge.plans.storage import Catalog
 from martforge.schemas import ONLINE_COLUMNS
-from martforge.session import join_path, work_dir
-from martforge.streaming import stage_feeds
+from martforge.session import join_path, local_path, work_dir
+from martforge.streaming import daily_sales, stage_feeds
 from martforge.streaming.records import LINE_SCHEMA
 
 FILES = 5
@@ -29,3 +31,13 @@ def test_small_files_share_a_micro_batch(spark):
     # Each file repeats the last sale of the one before.
     assert sorted(r["row_id"] for r in loaded.collect()) == [str(k) for k in range(FILES + 1)]
     assert len(store.builds()) == 1
+
+
+def test_daily_sales_read_small_files_together(spark):
+    root = work_dir(spark, "test-daily-sales")
+    landing = join_path(root, "landing")
+    _land(spark, landing)
+    [day] = daily_sales.run_until_caught_up(spark, landing, join_path(root, "job")).collect()
+    assert (day["feed"], str(day["order_date"]), day["lines"], str(day["sales_amount"])) == ("online", "2025-02-01", FILES + 1, "15.00")
+    batches = os.listdir(local_path(join_path(root, "job", "_parse_checkpoint", "commits")))
+    assert [name for name in batches if name.isdigit()] == ["0"]
