@@ -2,9 +2,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from martforge.operators import keys
 from martforge.operators.keys import assign_dense_keys, distinct_members, first_per_key, number_subset
 from martforge.operators.lookups import lookup_key
 from martforge.operators.prefix import running_sum
+from martforge.plans.prepare import POSITION, number_rows
+from martforge.sources.tables import scan_staging
 
 
 def test_dense_keys_are_gap_free_and_follow_order(spark):
@@ -31,6 +34,15 @@ def test_subset_keys_follow_parent_order(spark):
     assert got == [(v, 10 + i) for i, v in enumerate(range(0, 100, 3))]
 
 
+def test_tasks_that_number_staged_rows_follow_their_number(spark, small, monkeypatch):
+    staged = scan_staging(spark, f"{small}/online_staged.parquet", f"{small}/offline_staged.parquet")
+    total = staged.count()
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", total // 20)
+    numbered = number_rows(staged).select("src_no", F.shiftright(POSITION, 33).alias("task")).collect()
+    assert sorted(r["src_no"] for r in numbered) == list(range(1, total + 1))
+    assert len({r["task"] for r in numbered}) >= 15
+
+
 def test_first_per_key_keeps_nulls_of_first_row(spark):
     df = spark.createDataFrame([("p", 3, "late", "s2"), ("p", 1, None, None), ("q", 2, "x", "y"),
                                 (None, 5, "n", None)], "k string, o long, a string, b string")
