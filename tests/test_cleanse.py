@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions import cleanse as C
+from martforge.plans.prepare import cleanse
+from martforge.schemas import FEED_COLUMNS
 
 
 def _one(spark, text, expr_fn):
@@ -80,3 +82,11 @@ def test_month_start_and_key(spark):
     df = spark.createDataFrame([(date(2024, 2, 29),)], "d date")
     row = df.select(C.date_key("d").alias("k")).select("k", C.month_start("k")).first()
     assert row[0] == 20240229 and row[1] == date(2024, 2, 1)
+
+
+def test_cleansing_is_not_compiled_as_one_method(spark, capsys):
+    rows = spark.range(3).select(F.lit("online").alias("feed"), *[F.col("id").cast("string").alias(c) for c in FEED_COLUMNS])
+    cleanse(rows).explain()
+    # Spark marks what it compiles as one method with a star.
+    projections = [line for line in capsys.readouterr().out.splitlines() if "Project [" in line]
+    assert any("*(" not in line for line in projections)
