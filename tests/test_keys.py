@@ -7,7 +7,7 @@ from martforge.operators.keys import assign_dense_keys, distinct_members, first_
 from martforge.operators.lookups import lookup_key
 from martforge.operators.prefix import running_sum
 from martforge.plans.prepare import POSITION, number_rows
-from martforge.sources.tables import scan_staging
+from martforge.schemas import FEED_COLUMNS
 
 
 def test_dense_keys_are_gap_free_and_follow_order(spark):
@@ -34,9 +34,19 @@ def test_subset_keys_follow_parent_order(spark):
     assert got == [(v, 10 + i) for i, v in enumerate(range(0, 100, 3))]
 
 
-def test_tasks_that_number_staged_rows_follow_their_number(spark, small, monkeypatch):
-    staged = scan_staging(spark, f"{small}/online_staged.parquet", f"{small}/offline_staged.parquet")
-    total = staged.count()
+def test_tasks_that_number_a_subset_follow_its_rows(spark, monkeypatch):
+    base = assign_dense_keys(spark.range(400).select((399 - F.col("id")).alias("v")), ["v"], "n",
+                             num_partitions=20, keep_position="pos")
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 20)
+    got = number_subset(base, "pos", "m").select("v", "m", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r["v"], r["m"]) for r in got) == [(v, v + 1) for v in range(400)]
+    assert len({r["task"] for r in got}) > 4
+
+
+def test_tasks_that_number_staged_rows_follow_their_number(spark, monkeypatch):
+    total = 1000
+    staged = spark.range(total).select(F.lit("online").alias("feed"), *[F.col("id").cast("string").alias(c) for c in FEED_COLUMNS],
+                                       F.lit("2026-01-01").cast("timestamp_ntz").alias("ta_insert_dt"))
     monkeypatch.setattr(keys, "ROWS_PER_TASK", total // 20)
     numbered = number_rows(staged).select("src_no", F.shiftright(POSITION, 33).alias("task")).collect()
     assert sorted(r["src_no"] for r in numbered) == list(range(1, total + 1))
