@@ -14,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.operators.keys import content_digest
 from martforge.plans.storage import Catalog
 from martforge.schemas import feed_columns, staged_schema
 from martforge.session import checkpoint, new_run_id
@@ -32,18 +33,13 @@ def _path(uri: str) -> str:
     return unquote(uri).replace("file:///", "file:/")
 
 
-def _digest(columns: list[str]) -> F.Column:
-    """A digest of a row's whole content; a missing field differs from an empty one."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
 def differing_contents(export: DataFrame, staged: DataFrame, feed: str) -> DataFrame:
     """Contents that staging holds, lacks or repeats against the export, for row_ids that both have.
 
     Returns ``row_id``, ``content`` (digest), ``sent`` (whether the export has
     it) and ``first``: load time and place of the earliest staged row with it.
     """
-    content = _digest(feed_columns(feed)).alias("content")
+    content = content_digest(feed_columns(feed)).alias("content")
     sent = export.where("row_id IS NOT NULL").select("row_id", content).distinct().withColumn("sent", F.lit(True))
     held = staged.where("row_id IS NOT NULL").select("row_id", content, F.struct("ta_insert_dt", _place()).alias("at"))
     held = held.groupBy("row_id", "content").agg(F.min("at").alias("first"), F.count("*").alias("rows"))
@@ -64,12 +60,12 @@ def _correct_feed(catalog: Catalog, export: DataFrame, feed: str, load_ts: str)
     if not contents.limit(1).count():
         return {}, {}, None
     # Staged rows that the export doesn't have, or has once where staging repeats them.
-    held = staged.where("row_id IS NOT NULL").select("row_id", _digest(columns).alias("content"), _place())
+    held = staged.where("row_id IS NOT NULL").select("row_id", content_digest(columns).alias("content"), _place())
     retired = checkpoint(held.join(contents.where("first IS NOT NULL"), ["row_id", "content"]).where(
         "NOT sent OR place != first.place").select("place"), "retired")
     touched = [_path(r["file"]) for r in retired.select(F.col("place.file_path").alias("file")).distinct().collect()]
     missing = contents.where("first IS NULL").select("content")
-    added = export.where("row_id IS NOT NULL").withColumn("content", _digest(columns)).join(missing, "content", "left_semi")
+    added = export.where("row_id IS NOT NULL").withColumn("content", content_digest(columns)).join(missing, "content", "left_semi")
     added = added.select(*columns).distinct().withColumn("ta_insert_dt", F.lit(load_ts).cast("timestamp_ntz"))
     fields = [*columns, "ta_insert_dt"]
     corrected, history = added, None

@@ -6,9 +6,9 @@ Two streaming queries:
    appended to a records folder (a replayed batch may append twice; the
    next step removes copies).
 2. ``aggregate``: records stream in, identical records of a feed are kept
-   once (state without a watermark, because late records must still count),
-   cleansed records that would be rejected or have no order date are
-   dropped, and lines and sales are summed per (feed, order_date).  The
+   once (state without a watermark, because late records must still count;
+   it holds a digest of each record), cleansed records that would be rejected
+   or have no order date are dropped, and lines and sales are summed per (feed, order_date).  The
    complete result is rewritten to the output folder after every batch.
 
 Both keep their progress in checkpoint folders, so a restart counts no file
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.plans.prepare import cleanse
+from martforge.operators.keys import content_digest
+from martforge.plans.prepare import sale_values
 from martforge.schemas import FEED_COLUMNS
 from martforge.session import join_path
 from martforge.sources.feed_files import scan_feed_lines
@@ -35,10 +36,10 @@ RECORD_SCHEMA = T.StructType(
 
 def daily_totals(records: DataFrame) -> DataFrame:
     """(feed, order_date, lines, sales_amount) over valid, dated, distinct records."""
-    distinct = records.dropDuplicates(["feed", *FEED_COLUMNS])
-    typed = cleanse(distinct.withColumn("ta_insert_dt", F.lit(None).cast("timestamp_ntz")))
-    good = typed.where(F.col("reject_reason").isNull() & F.col("v_order_date").isNotNull())
-    return good.groupBy("feed", F.col("v_order_date").alias("order_date")).agg(
+    # Only digests and values are shuffled and kept as state, not whole records.
+    values = sale_values(records.withColumn("content", content_digest(FEED_COLUMNS)), "feed", "content")
+    distinct = values.dropDuplicates(["feed", "content"])
+    return distinct.where("sold_on IS NOT NULL").groupBy("feed", F.col("sold_on").alias("order_date")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("v_sales").cast("decimal(22,2)").alias("sales_amount"))
 
 

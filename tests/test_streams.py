@@ -1,7 +1,7 @@
 import os
 
 from martforge.plans.storage import Catalog
-from martforge.schemas import ONLINE_COLUMNS
+from martforge.schemas import FEED_COLUMNS, ONLINE_COLUMNS
 from martforge.session import join_path, local_path, work_dir
 from martforge.streaming import daily_sales, stage_feeds
 from martforge.streaming.records import LINE_SCHEMA
@@ -41,3 +41,16 @@ def test_daily_sales_read_small_files_together(spark):
     assert (day["feed"], str(day["order_date"]), day["lines"], str(day["sales_amount"])) == ("online", "2025-02-01", FILES + 1, "15.00")
     batches = os.listdir(local_path(join_path(root, "job", "_parse_checkpoint", "commits")))
     assert [name for name in batches if name.isdigit()] == ["0"]
+
+
+def test_daily_sales_keep_digests_of_records_only(spark):
+    """The records are made up for the test."""
+    sale = {"feed": "online", "order_id": "WEB-1", "customer_id": "CU-1", "product_id": "FUR-CH-1", "order_date": "1.2.2025",
+            "sales": "$2,50", "quantity": "1"}
+    sales = [sale, sale, sale | {"customer_phone": ""}, sale | {"order_date": None}, sale | {"sales": "much"}]
+    records = spark.createDataFrame([tuple(s.get(c) for c in ["feed", *FEED_COLUMNS]) for s in sales],
+                                    ", ".join(f"{c} string" for c in ["feed", *FEED_COLUMNS]))
+    totals = daily_sales.daily_totals(records)
+    assert [(r["lines"], str(r["sales_amount"])) for r in totals.collect()] == [(2, "5.00")]
+    shuffles = [line for line in totals._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any("customer_phone" in line for line in shuffles)
