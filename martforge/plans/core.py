@@ -288,7 +288,7 @@ def empty_history(spark) -> History:
     return History(e, e)
 
 
-def apply_days(history: History, days: DataFrame, numbers: DataFrame, next_key: int,
+def apply_days(history: History, days: DataFrame, numbers: DataFrame | None, next_key: int,
                day_range: tuple | None = None, with_day_map: bool = True) -> tuple[History, DataFrame | None]:
     """Apply a batch of customer days to the history.
 
@@ -302,17 +302,19 @@ def apply_days(history: History, days: DataFrame, numbers: DataFrame, next_key:
     New versions take keys from a block per customer above ``next_key``:
     ``next_key + (cust_no - 1) * span + (day - first day)``.  ``day_range``
     (first day, number of days) fixes the block size without a pass over the
-    batch.
+    batch.  Without ``numbers`` the days hold their customer's ``cust_no``, which
+    saves a caller with many batches a join for each.
 
     Returns the new history and the day map (customer_id, day, start_dt) of
     the batch, which binds any date of the batch to its version (None
     without ``with_day_map``).
     """
+    numbered = ["cust_no"] if numbers is None else []
     current = history.active.select(
         "customer_id", F.col("start_dt").alias("day"), *CUSTOMER_VALUES, F.col("source_system").alias("feed"),
-        F.col("customer_surr_id").alias("key"))
+        F.col("customer_surr_id").alias("key"), *[F.lit(None).cast("bigint").alias(c) for c in numbered])
     seq = current.unionByName(days.select("customer_id", "day", *CUSTOMER_VALUES, "feed",
-                                          F.lit(None).cast("bigint").alias("key")))
+                                          F.lit(None).cast("bigint").alias("key"), *numbered))
     per_customer = Window.partitionBy("customer_id")
     seq = seq.withColumn("_a_start", F.max(F.when(F.col("key").isNotNull(), F.col("day"))).over(per_customer))
     seq = seq.where(F.col("key").isNotNull() | F.col("_a_start").isNull() | (F.col("day") > F.col("_a_start")))
@@ -333,8 +335,8 @@ def apply_days(history: History, days: DataFrame, numbers: DataFrame, next_key:
         lo, span = day_range
     new_key = (F.lit(next_key) + (F.col("cust_no") - 1) * F.lit(span)
                + F.datediff(F.col("day"), F.lit(lo).cast("date"))) if lo is not None else F.lit(None)
-    keyed = versions.join(numbers, "customer_id", "left").withColumn(
-        "customer_surr_id", F.coalesce(F.col("key"), new_key))
+    keyed = versions if numbers is None else versions.join(numbers, "customer_id", "left")
+    keyed = keyed.withColumn("customer_surr_id", F.coalesce(F.col("key"), new_key))
     shaped = checkpoint(keyed.select(
         F.col("customer_surr_id").cast("bigint").alias("customer_surr_id"), "customer_id", *CUSTOMER_VALUES,
         F.col("day").alias("start_dt"), "end_dt", F.col("end_dt").isNull().alias("is_active"),

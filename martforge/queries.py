@@ -466,8 +466,10 @@ def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     from martforge.plans import core
     valid = staged_rows(spark, folder).valid()
     days = checkpoint_frame(core.customer_days(valid).withColumn("_month", F.trunc("day", "month")))
-    numbers = checkpoint_frame(core.customer_numbers(days))
+    numbers = core.customer_numbers(days)
     customers = numbers.count()
+    # Joined once here, not in every pass.
+    days = checkpoint_frame(days.join(numbers, "customer_id", "left"))
     months = [r["_month"] for r in days.select("_month").distinct().orderBy("_month").collect()]
     history = core.empty_history(spark)
     closed_parts = []
@@ -475,7 +477,7 @@ def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     for month in months:
         span = calendar.monthrange(month.year, month.month)[1]
         batch = days.where(F.col("_month") == F.lit(month)).drop("_month")
-        history, _ = core.apply_days(core.History(history.active, history.closed.limit(0)), batch, numbers,
+        history, _ = core.apply_days(core.History(history.active, history.closed.limit(0)), batch, None,
                                      next_key, day_range=(month, span), with_day_map=False)
         closed_parts.append(history.closed)
         next_key = core.key_block_end(next_key, customers, span)

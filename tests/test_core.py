@@ -52,6 +52,17 @@ def test_merge_equals_full_build_and_keeps_keys(spark, small):
     assert min(new[k] for k in new.keys() - old.keys()) > max(old.values())
 
 
+def test_numbered_days_are_applied_without_a_join(spark):
+    """The customers are made up for the test."""
+    days = spark.sql("""SELECT customer_id, DATE(day) AS day, first_name, 'B' AS last_name, '1' AS phone, 'Consumer' AS segment, 'online' AS feed
+                        FROM VALUES ('c1', '2025-01-01', 'A'), ('c1', '2025-01-03', 'C'), ('c2', '2025-01-02', 'A') AS t(customer_id, day, first_name)""")
+    numbers = core.customer_numbers(days)
+    plain, _ = core.apply_days(core.empty_history(spark), days, numbers, 1)
+    numbered, _ = core.apply_days(core.empty_history(spark), days.join(numbers, "customer_id"), None, 1)
+    assert sorted(map(str, numbered.all().collect())) == sorted(map(str, plain.all().collect()))
+    assert len({r["customer_surr_id"] for r in numbered.all().collect()}) == 3
+
+
 def test_monthly_replay_gives_the_full_history(spark, small):
     cols = [c for c in core.HISTORY_COLUMNS if c != "customer_surr_id"]
     replayed, full = q.replay_customer_history(spark, small).select(cols), q.core_customers_scd2(spark, small).select(cols)
