@@ -7,10 +7,13 @@ corrected after they were staged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import cleanse as C
+from martforge.operators.keys import content_digest
 from martforge.schemas import DISCOUNT_TYPE, FEED_COLUMNS, MONEY_TYPES, feed_columns
 
 
@@ -21,9 +24,19 @@ def with_feed_shape(df: DataFrame, feed: str, extra: list[str] | None = None) ->
     return df.select(F.lit(feed).alias("feed"), *cols, *(extra or []))
 
 
-def distinct_rows(export: DataFrame, feed: str) -> DataFrame:
-    """Distinct rows of one export with their number of copies."""
+def distinct_rows(export: DataFrame, feed: str, values: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """Distinct rows of one export with their number of copies.
+
+    ``values`` computes what is returned of each row in place of its columns, and
+    keeps the columns named to it.  Rows are then told apart by a digest, so that
+    only this and the values are shuffled.
+    """
     cols = feed_columns(feed)
+    if values is not None:
+        told = ["feed", "content"]
+        rows = values(with_feed_shape(export, feed, [content_digest(cols).alias("content")]), *told)
+        return rows.groupBy(*told).agg(*[F.first(c).alias(c) for c in rows.columns if c not in told],
+                                       F.count(F.lit(1)).alias("copies")).drop("content")
     counted = export.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return with_feed_shape(counted, feed, ["copies"])
 

@@ -163,7 +163,7 @@ def products_bought_together(fact: DataFrame, products: DataFrame) -> DataFrame:
 def reconcile_export_to_mart(exported: DataFrame, fact: DataFrame) -> DataFrame:
     """Lines, sales and cost per feed and month: what the exports say against what the mart holds.
 
-    ``exported`` holds the exports' distinct rows, cleansed.  A difference shows
+    ``exported`` holds the sale values of the exports' distinct rows.  A difference shows
     corrections that were missed, lines removed at the source or rows not loaded.
     """
     def monthly(rows: DataFrame, month, lines: str, prefix: str, sales: str, cost) -> DataFrame:
@@ -171,8 +171,7 @@ def reconcile_export_to_mart(exported: DataFrame, fact: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias(lines), F.sum(sales).cast("decimal(22,2)").alias(f"{prefix}_sales"),
             F.sum(cost).cast("decimal(22,2)").alias(f"{prefix}_cost"))
 
-    good = exported.where(F.col("reject_reason").isNull() & F.col("v_order_date").isNotNull())
-    ours = monthly(good, F.trunc("v_order_date", "month"), "export_lines", "export", "v_sales",
+    ours = monthly(exported.where("sold_on IS NOT NULL"), F.trunc("sold_on", "month"), "export_lines", "export", "v_sales",
                    C.total_cost("v_sales", "v_profit", "v_shipping_cost"))
     held = monthly(fact.withColumn("feed", F.lower("channel")), C.month_start("date_id"), "fact_rows", "fact",
                    "sales_amount", F.col("total_cost"))

@@ -189,9 +189,9 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- exports ----------------------------------------------------------------
 
-def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.distinct_rows(_export(spark, folder, "online"), "online").unionByName(
-        exports.distinct_rows(_export(spark, folder, "offline"), "offline"))
+def distinct_rows(spark: SparkSession, folder: str, values=None) -> DataFrame:
+    return exports.distinct_rows(_export(spark, folder, "online"), "online", values).unionByName(
+        exports.distinct_rows(_export(spark, folder, "offline"), "offline", values))
 
 
 def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -716,6 +716,6 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_export_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """What the source exports say was sold against what the mart holds, by feed and month."""
-    from martforge.plans.prepare import cleanse
-    exported = distinct_rows(spark, folder).withColumn("ta_insert_dt", F.lit(None).cast("timestamp_ntz"))
-    return reports.reconcile_export_to_mart(cleanse(exported), mart(spark, folder).fct_sales())
+    from martforge.plans.prepare import sale_values
+    exported = distinct_rows(spark, folder, sale_values)
+    return reports.reconcile_export_to_mart(exported, mart(spark, folder).fct_sales())

@@ -1,4 +1,6 @@
-from martforge.plans.exports import changed_rows
+from pyspark.sql import functions as F
+
+from martforge.plans.exports import changed_rows, distinct_rows
 from martforge.plans.staging import new_batch
 from martforge.schemas import OFFLINE_COLUMNS, feed_schema, staged_schema
 
@@ -35,3 +37,12 @@ def test_copies_in_a_load_are_removed_without_another_shuffle(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == [("2", "a"), ("2", "b"), ("None", "a")]
     assert "Exchange" not in plan.split("Union")[0]
+
+
+def test_values_of_distinct_rows_are_shuffled_without_the_rows(spark):
+    export = _rows(spark, [("1", "a"), ("1", "a"), ("1", None), ("1", ""), (None, "a")])
+    found = distinct_rows(export, "offline", lambda rows, *kept: rows.select(*kept, F.length("customer_phone").alias("digits")))
+    assert sorted((r["feed"], str(r["digits"]), r["copies"]) for r in found.collect()) == [
+        ("offline", "0", 1), ("offline", "1", 1), ("offline", "1", 2), ("offline", "None", 1)]
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any("customer_phone" in line for line in shuffles)
