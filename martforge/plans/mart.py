@@ -97,11 +97,19 @@ def build_dim_cashier(valid: DataFrame) -> DataFrame:
 
 def resolve_keys(rows: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame,
                  total_rows: int | None = None) -> DataFrame:
-    """Add product_surr_id, customer_surr_id and geography_id to valid rows."""
-    out = lookup_key(rows, products, ["product_id"], "product_surr_id", count_col="rows", total_rows=total_rows)
-    out = lookup_key(out, customers, ["customer_id"], "customer_surr_id", count_col="rows", total_rows=total_rows)
+    """product_surr_id, customer_surr_id and geography_id of valid rows, by ``src_no``.
+
+    Each lookup moves only row numbers and the natural key that it needs, so a
+    sale's other values aren't shuffled once for every large dimension.
+    """
     geo = geography.select(*[F.col(t).alias(s) for s, t in zip(GEO_SOURCE, GEO_DIM)], "geography_id", "rows")
-    return lookup_key(out, geo, GEO_SOURCE, "geography_id", count_col="rows", null_safe=True, total_rows=total_rows)
+    product, customer, place = (
+        lookup_key(rows.select("src_no", *on), members, on, key, count_col="rows", null_safe=null_safe,
+                   total_rows=total_rows).select("src_no", key)
+        for members, on, key, null_safe in ((products, ["product_id"], "product_surr_id", False),
+                                            (customers, ["customer_id"], "customer_surr_id", False),
+                                            (geo, GEO_SOURCE, "geography_id", True)))
+    return product.join(customer, "src_no").join(place, "src_no")
 
 
 def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geography: DataFrame,
@@ -110,20 +118,17 @@ def build_fact(valid: DataFrame, products: DataFrame, customers: DataFrame, geog
 
     Every valid row resolves all three keys, so a fact is known before the
     lookups: ``sales_id`` is assigned from the rows' stored positions, ranking
-    rows only inside each range partition of the numbering.
+    rows only inside each range partition of the numbering.  Numbers and keys
+    then meet the sales' values by ``src_no``, in one shuffle of each.
     """
-    dated = valid.where(F.col("order_date").isNotNull()).select(
-        "src_no", POSITION, "order_id", "order_date", "customer_id", "product_id", *GEO_SOURCE,
-        "store_id", "cashier_id", "channel", "quantity", "sales", "discount", "profit", "shipping_cost")
-    numbered = number_subset(dated, POSITION, "sales_id", start).drop(POSITION)
-    resolved = resolve_keys(numbered, products, customers, geography, total_rows)
-    facts = resolved.select(
-        "sales_id", "src_no", "order_id", C.date_key("order_date").alias("date_id"),
-        "customer_surr_id", "product_surr_id", "geography_id", "store_id", "cashier_id", "channel",
+    dated = valid.where(F.col("order_date").isNotNull())
+    numbers = number_subset(dated.select("src_no", POSITION), POSITION, "sales_id", start).drop(POSITION)
+    facts = dated.select(
+        "src_no", "order_id", C.date_key("order_date").alias("date_id"), "store_id", "cashier_id", "channel",
         "quantity", F.col("sales").alias("sales_amount"), "discount", "profit", "shipping_cost",
-        C.total_cost("sales", "profit", "shipping_cost").alias("total_cost"),
-    )
-    return facts.select(*FACT_COLUMNS, "src_no")
+        C.total_cost("sales", "profit", "shipping_cost").alias("total_cost"))
+    keys = resolve_keys(dated, products, customers, geography, total_rows)
+    return facts.join(numbers, "src_no").join(keys, "src_no").select(*FACT_COLUMNS, "src_no")
 
 
 class Mart:

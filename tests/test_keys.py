@@ -3,7 +3,8 @@ import random
 from pyspark.sql import functions as F
 
 from martforge.operators import keys
-from martforge.operators.keys import assign_dense_keys, distinct_members, first_per_key, number_subset
+from martforge.operators.keys import (assign_dense_keys, distinct_members, first_per_key, number_subset, packed_texts,
+                                      unpacked_texts)
 from martforge.operators.lookups import lookup_key
 from martforge.operators.prefix import running_sum
 from martforge.plans.prepare import POSITION, number_rows
@@ -90,3 +91,11 @@ def test_running_sum_across_blocks(spark):
         expect[(g, n)] = acc.get(g, 0)
         acc[g] = acc.get(g, 0) + v
     assert got == expect
+
+
+def test_packed_texts_sort_like_their_columns_and_come_back_whole(spark):
+    texts = [None, "", "\x00", "\x00\x01", "\x01", "\x01\x01", "\x01\x02", "\x02", " ", "a", "a\x00", "a\x01b", "ab", "é", "\U0001f600"]
+    rows = [(a, b) for a in texts for b in texts]
+    packed = spark.createDataFrame(rows, "a string, b string").repartition(3).select(packed_texts(["a", "b"]).alias("p"))
+    got = [tuple(r) for r in packed.orderBy("p").select(*unpacked_texts("p", ["a", "b"])).collect()]
+    assert got == sorted(rows, key=lambda r: [(t is not None, (t or "").encode()) for t in r])

@@ -117,3 +117,14 @@ def test_combined_checks_find_injected_violations(spark):
     assert ("child", '{"r":3}', 2) in keys and ("child", "{}", 1) in keys
     orphans = [tuple(r) for r in checks.orphan_references([("child.r", child, "r", parent, "k")]).collect()]
     assert orphans == [("child.r", "3", 2)]
+
+
+def test_lookups_move_row_numbers_and_one_natural_key(spark, built):
+    from martforge.plans.mart import resolve_keys
+    _, m = built
+    keys = resolve_keys(m.valid, m.products, m.customers, m.geography)
+    assert keys.columns == ["src_no", "product_surr_id", "customer_surr_id", "geography_id"]
+    plain = m.valid.join(m.products.select("product_id", "product_surr_id"), "product_id").join(
+        m.customers.select("customer_id", "customer_surr_id"), "customer_id").select("src_no", "product_surr_id", "customer_surr_id")
+    assert keys.count() == m.valid.count()
+    assert keys.select(plain.columns).exceptAll(plain).count() == 0
