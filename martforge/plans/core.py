@@ -358,7 +358,7 @@ def max_key(history: History) -> int:
 
 def build_history(valid: DataFrame) -> tuple[History, DataFrame]:
     """Customer history over all validly dated rows, and its day map."""
-    days = customer_days(valid)
+    days = checkpoint(customer_days(valid), "core-days")
     return apply_days(empty_history(valid.sparkSession), days, customer_numbers(days), 1)
 
 

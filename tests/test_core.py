@@ -118,3 +118,9 @@ def test_versions_in_force_on_any_day(spark):
     assert "BroadcastNestedLoopJoin" not in held._jdf.queryExecution().executedPlan().toString()
     expected = {("guest", day(n), day(min(n - n % 2, 3998))) for n in range(4010)} | {("c", day(5), day(5)), ("c", day(900), day(5))}
     assert sorted(map(tuple, held.collect())) == sorted(expected)
+
+
+def test_customer_days_are_gathered_once(spark, small):
+    _, day_map = core.build_history(q.staged_rows(spark, small).valid())
+    assert day_map.count() > 0
+    assert all("core-days" in path for path in day_map.inputFiles())
